@@ -1,0 +1,30 @@
+"""Joining a large table with a small per-key table.
+
+Per-symbol statistics (one row per symbol) are joined back onto bar rows.
+A shuffle join would send every row of a hot symbol to one task, so the
+small side is broadcast, but only after its size is checked: it is
+checkpointed to the shared folder (which also cuts its lineage, so the count
+and the join read the same rows) and counted. Beyond the limit the join falls
+back to a shuffle join, where adaptive execution can still split skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barforge.session import shared_dir
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it has at most ``max_rows`` rows."""
+    shared_dir(big.sparkSession)
+    fixed = small.checkpoint(eager=True)
+    if fixed.count() <= max_rows:
+        return big.join(F.broadcast(fixed), on, how)
+    return big.join(fixed, on, how)
