@@ -1,23 +1,29 @@
 """DuckDB statements that state independently what each job returns.
 
-They run over the same tables registered as views under their names, and
-the tests compare every job with its statement.
+They run over the same tables registered as views under their names. A
+statement may start from the shared cleaning steps in ``sql/_base.sql`` by
+writing ``WITH {base}``; tests compare every job with its statement.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+BASE_MARK = "{base}"
 
-def _sql(name: str) -> str:
-    return resources.files("barforge.plans").joinpath("sql", f"{name}.sql").read_text()
+
+def _folder():
+    return resources.files("barforge.plans").joinpath("sql")
+
+
+def oracle_query(name: str) -> str:
+    """The full DuckDB statement of one job, with the shared steps filled in."""
+    text = _folder().joinpath(f"{name}.sql").read_text()
+    return text.replace(BASE_MARK, _folder().joinpath("_base.sql").read_text().strip())
 
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job that has one."""
-    folder = resources.files("barforge.plans").joinpath("sql")
-    out = {}
-    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[:-4]] = entry.read_text()
-    return out
+    names = sorted(e.name[:-4] for e in _folder().iterdir()
+                   if e.name.endswith(".sql") and not e.name.startswith("_"))
+    return {n: oracle_query(n) for n in names}
