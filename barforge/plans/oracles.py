@@ -2,14 +2,16 @@
 
 They run over the same tables registered as views under their names. A
 statement may start from the shared cleaning steps in ``sql/_base.sql`` by
-writing ``WITH {base}``; tests compare every job with its statement.
+writing ``WITH {base}``, and reuse the other fragments below; tests compare every job with its statement.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-BASE_MARK = "{base}"
+# Shared fragments a statement may include: the cleaning steps, the
+# recursive indicators over a CTE named ``series``, and the feature table.
+FRAGMENTS = {"{base}": "_base.sql", "{recur}": "_recur.sql", "{features}": "_features.sql"}
 
 
 def _folder():
@@ -19,7 +21,9 @@ def _folder():
 def oracle_query(name: str) -> str:
     """The full DuckDB statement of one job, with the shared steps filled in."""
     text = _folder().joinpath(f"{name}.sql").read_text()
-    return text.replace(BASE_MARK, _folder().joinpath("_base.sql").read_text().strip())
+    for mark, fragment in FRAGMENTS.items():
+        text = text.replace(mark, _folder().joinpath(fragment).read_text().strip())
+    return text
 
 
 def oracle_queries() -> dict[str, str]:
