@@ -30,9 +30,16 @@ def ohlc_aggs(price: str, order: Sequence[str | Column], volume: Column | None,
     return aggs
 
 
-def dedup_trades(ticks: DataFrame, key: str = "trade_id") -> DataFrame:
-    """One row per trade id; repeated reports of a trade are identical."""
-    return ticks.dropDuplicates([key])
+TRADE_FIELDS = ("trade_id", "symbol", "ts", "price", "size")
+
+
+def dedup_trades(ticks: DataFrame, columns=TRADE_FIELDS) -> DataFrame:
+    """One row per trade; repeated reports of a trade are identical rows.
+
+    A plain ``distinct`` over the trade's own fields groups on keys only, so
+    it runs as a hash aggregate that combines repeats before the shuffle.
+    """
+    return ticks.select(*columns).distinct()
 
 
 def tick_bars(trades: DataFrame, unit: str = "hour", keys: Sequence[str] = ("symbol",),
@@ -48,40 +55,25 @@ def tick_bars(trades: DataFrame, unit: str = "hour", keys: Sequence[str] = ("sym
             .agg(*ohlc_aggs(price, [time, trade_key], vol, "trades")))
 
 
-def rollup_bars(bars: DataFrame, unit: str, keys: Sequence[str] = ("symbol",),
-                time: str = "bucket_start", count_col: str | None = "trades",
-                out_time: str = "bucket_start", count_name: str = "trades") -> DataFrame:
-    """Coarser bars from finer ones: first open, last close, extremes, summed volume.
-
-    ``count_col`` is summed when given; otherwise the finer bars are counted.
-    """
-    bucket = F.date_trunc(unit, F.col(time))
-    counted = F.sum(count_col).cast("long") if count_col else F.count(F.lit(1))
-    return (bars.groupBy(*keys, bucket.alias(out_time))
-            .agg(F.min_by("open", time).alias("open"), F.max("high").alias("high"),
-                 F.min("low").alias("low"), F.max_by("close", time).alias("close"),
-                 F.sum("volume").alias("volume"), counted.alias(count_name)))
-
-
 def multi_interval_tick_bars(ticks: DataFrame, intervals: Sequence[str] = ("1h", "1d", "1wk"),
                              keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Hourly, daily and weekly bars of a trade feed, each trade counted once.
 
-    Trades are aggregated to hours once; days and weeks roll up from the
-    hourly bars, which are far fewer than the trades. Volume and trade counts
-    therefore agree across intervals by construction.
+    Trades are aggregated to hours once. Each hourly bar is then copied into
+    the bucket of every requested interval and one more aggregate builds all
+    intervals together, so no step reads the trades twice. Volume and trade
+    counts agree across intervals by construction.
     """
     hourly = tick_bars(dedup_trades(ticks), "hour", keys)
-    out = []
-    for name in intervals:
-        unit = INTERVAL_UNITS[name]
-        frame = hourly if unit == "hour" else rollup_bars(hourly, unit, keys)
-        out.append(frame.select(F.lit(name).alias("interval"), *keys, "bucket_start",
-                                "open", "high", "low", "close", "volume", "trades"))
-    result = out[0]
-    for f in out[1:]:
-        result = result.unionByName(f)
-    return result
+    buckets = F.array(*[F.struct(F.lit(name).alias("interval"),
+                                 F.date_trunc(INTERVAL_UNITS[name], F.col("bucket_start")).alias("bucket"))
+                        for name in intervals])
+    spread = hourly.select(*keys, F.col("bucket_start").alias("hour"), "open", "high", "low", "close",
+                           "volume", "trades", F.inline(buckets))
+    return (spread.groupBy("interval", *keys, F.col("bucket").alias("bucket_start"))
+            .agg(F.min_by("open", "hour").alias("open"), F.max("high").alias("high"),
+                 F.min("low").alias("low"), F.max_by("close", "hour").alias("close"),
+                 F.sum("volume").cast("long").alias("volume"), F.sum("trades").cast("long").alias("trades")))
 
 
 def weekly_bars(daily: DataFrame, keys: Sequence[str] = ("symbol",), time: str = "ts") -> DataFrame:

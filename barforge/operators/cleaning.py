@@ -72,25 +72,33 @@ def _any_null(cols) -> Column:
     return out
 
 
-def classify_rows(raw: DataFrame, file_key: str = "fetch_id", order: str = "seq") -> DataFrame:
+def classify_rows(raw: DataFrame, file_key: str = "fetch_id", order: str = "seq",
+                  cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Every raw row with its fate under the four cleaning rules.
 
+    ``cluster_by`` names columns that a file's rows share (such as
+    ``symbol``). The rows are then partitioned by those columns instead of
+    the file key, so a later step keyed by them (per-symbol windows, the
+    indicator kernel) reuses this one exchange.
+
     Adds ``ts``, ``fate`` (``kept``, ``bad_date``, ``duplicate``,
     ``incomplete`` or ``inverted``), ``missing_cells`` (NULL or NaN cells of
     a row that survives the duplicate step) and the five values as they stand
     after the fill (``f_open`` ... ``f_volume``). Values of rows that never
     reach the fill step are the stored ones, with NaN as NULL.
     """
-    base = (raw.repartition(file_key)
+    part = list(cluster_by) or [file_key]
+    files = [*cluster_by, file_key]
+    base = (raw.repartition(*part)
             .withColumn("ts", parse_vendor_date("bar_date"))
             .withColumns({f"s_{c}": nan_to_null(c) for c in VALUE_COLUMNS}))
-    by_date = Window.partitionBy(file_key, "ts").orderBy(order)
+    by_date = Window.partitionBy(*files, "ts").orderBy(order)
     base = base.withColumn(
         "_fate0",
         F.when(F.col("ts").isNull(), F.lit(BAD_DATE))
          .when(F.row_number().over(by_date) > 1, F.lit(DUPLICATE)))
     candidate = F.col("_fate0").isNull()
-    running = Window.partitionBy(file_key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*files).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     # Only rows that survive the first two rules may donate a value.
     fills = {f"f_{c}": F.when(candidate, F.last(F.when(candidate, F.col(f"s_{c}")), ignorenulls=True)
                               .over(running)).otherwise(F.col(f"s_{c}"))
@@ -107,12 +115,12 @@ def classify_rows(raw: DataFrame, file_key: str = "fetch_id", order: str = "seq"
                .withColumn("fate", fate).drop("_fate0"))
 
 
-def clean_downloads(raw: DataFrame) -> DataFrame:
+def clean_downloads(raw: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """The kept rows of every download, each cleaned on its own.
 
     Columns: fetch_id, seq, symbol, ts, open, high, low, close, volume.
     """
-    return (classify_rows(raw).where(F.col("fate") == KEPT)
+    return (classify_rows(raw, cluster_by=cluster_by).where(F.col("fate") == KEPT)
             .select("fetch_id", "seq", "symbol", "ts",
                     *[F.col(f"f_{c}").alias(c) for c in VALUE_COLUMNS]))
 
@@ -135,7 +143,9 @@ def clean_bars(raw: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     latest = latest_downloads(downloads).select("fetch_id")
     picked = raw.join(latest, "fetch_id", "left_semi")
-    return (clean_downloads(picked)
+    # One download per symbol: partition by symbol so per-symbol work after
+    # cleaning needs no second exchange.
+    return (clean_downloads(picked, cluster_by=("symbol",))
             .select("symbol", "ts", *VALUE_COLUMNS, "fetch_id"))
 
 

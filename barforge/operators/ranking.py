@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.session import shared_dir
+
 
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = False, buckets: int = 256) -> DataFrame:
     """Add ``out``: the competition rank of ``value`` (1 = best), NULL for NULL values."""
@@ -25,7 +27,9 @@ def rank_by(df: DataFrame, value: str, out: str, descending: bool = False, bucke
     with_cuts = keyed.withColumn("_one", F.lit(1)).join(F.broadcast(cuts), "_one").drop("_one").withColumn(
         "_b", F.when(F.col("_v").isNotNull(),
                      F.size(F.filter(F.array_distinct(F.coalesce("_cuts", F.array())), lambda c: c < F.col("_v")))))
-    with_cuts = with_cuts.drop("_cuts")
+    # Read three times below: materialise once in the shared checkpoint folder.
+    shared_dir(df.sparkSession)
+    with_cuts = with_cuts.drop("_cuts").checkpoint(eager=True)
     sizes = with_cuts.where(F.col("_b").isNotNull()).groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most `buckets` rows: the running total needs no partitioning.
     offsets = sizes.withColumn(

@@ -10,6 +10,7 @@ from barforge.operators import stats as S
 from barforge.operators.rows import latest_rows
 from barforge.plans.indicators import _bars, features_frame
 from barforge.plans.layers import layer_path, read_layer, write_layer
+from barforge.session import shared_dir
 
 
 def dashboard_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFrame]:
@@ -67,8 +68,8 @@ def write_reports(df: DataFrame, path: str) -> None:
 
 
 def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Render and store one text report per symbol."""
-    out = reports(_bars(spark, tables_dir))
-    path = layer_path(spark, tables_dir, "market_report", "reports")
-    write_reports(out, path)
+    """Render and store one text report per symbol; return the reports."""
+    shared_dir(spark)
+    out = reports(_bars(spark, tables_dir)).checkpoint(eager=True)
+    write_reports(out, layer_path(spark, tables_dir, "market_report", "reports"))
     return out
