@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barforge.config import DEFAULTS, IndicatorSettings
 from barforge.operators.ranking import rank_by
 from barforge.operators.stats import annualized_volatility, overall_trend
+from barforge.session import shared_dir
 
 
 def download_audit(downloads: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -45,6 +46,9 @@ def symbol_leaderboard(bars: DataFrame, instruments: DataFrame, s: IndicatorSett
     trend = overall_trend(bars, s).select("symbol", "pct_change", "trend")
     vol = annualized_volatility(bars, s).select("symbol", "annualized_volatility_pct")
     board = trend.join(vol, "symbol", "full").join(asset_classes(instruments), "symbol", "left")
+    # One row per symbol, ranked twice below: materialise it once.
+    shared_dir(bars.sparkSession)
+    board = board.checkpoint(eager=True)
     board = rank_by(board, "pct_change", "rank_return", descending=True)
     board = rank_by(board, "annualized_volatility_pct", "rank_volatility", descending=False)
     return board.select("symbol", "asset_class", "pct_change", "trend", "annualized_volatility_pct",

@@ -63,8 +63,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every rejected raw row with its reason in the quarantine table."""
     path = layer_path(spark, tables_dir, "quarantine_bad_bars", "quarantine")
-    write_layer(C.quarantine(read_raw_bars(spark, tables_dir)), path,
-                sort_by=("fetch_id", "seq"), partition_key="fetch_id")
+    write_layer(C.quarantine(read_raw_bars(spark, tables_dir)), path, sort_by=("fetch_id", "seq"))
     return read_layer(spark, path)
 
 

@@ -29,8 +29,12 @@ def layer_path(spark: SparkSession, tables_dir: str, job: str, layer: str) -> st
 
 
 def write_layer(df: DataFrame, path: str, sort_by: tuple[str, ...] = ("symbol", "ts"),
-                partition_key: str | None = "symbol") -> None:
-    """Replace the layer at ``path``: rows of one symbol together, sorted by time."""
+                partition_key: str | None = None) -> None:
+    """Replace the layer at ``path`` with rows sorted by ``sort_by`` within each file.
+
+    Jobs hand over frames already partitioned by their key, so by default
+    no exchange is added; ``partition_key`` requests one.
+    """
     out = df
     if partition_key and partition_key in df.columns:
         out = out.repartition(partition_key)
@@ -40,6 +44,31 @@ def write_layer(df: DataFrame, path: str, sort_by: tuple[str, ...] = ("symbol",
     out.write.mode("overwrite").parquet(path)
 
 
+BUCKET = "symbol_bucket"
+
+
+def symbol_bucket(buckets: int):
+    """Stable bucket of a symbol, for layers that are rewritten a few symbols at a time."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, path: str, buckets: int, replace_all: bool) -> None:
+    """Write a layer partitioned by symbol bucket.
+
+    With ``replace_all=False`` only the buckets present in ``df`` are
+    replaced (dynamic partition overwrite); the others keep their files.
+    """
+    from pyspark.sql import functions as F
+
+    out = df if BUCKET in df.columns else df.withColumn(BUCKET, symbol_bucket(buckets))
+    out = out.repartition(F.col(BUCKET)).sortWithinPartitions(BUCKET, "symbol", "ts")
+    (out.write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

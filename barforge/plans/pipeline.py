@@ -16,7 +16,9 @@ from barforge.operators import history as H
 from barforge.operators import indicators as I
 from barforge.operators import stats as S
 from barforge.plans.cleaning import merge_into_history, vendor_rows
-from barforge.plans.layers import layer_exists, layer_path, read_layer, replace_layer, write_layer
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, replace_layer, symbol_bucket,
+                                   write_buckets, write_layer)
+from barforge.session import shared_dir
 from barforge.plans.outputs import dashboard_tables, reports, write_reports, write_tables
 from barforge.schema import BAR_COLUMNS, RAW_BARS, require_columns
 from barforge.sources.tables import read_downloads, read_raw_bars
@@ -85,50 +87,65 @@ def daily_market_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily(spark, tables_dir, layer_path(spark, tables_dir, "daily_market_run", "run"))
 
 
+FEATURE_BUCKETS = 64
+
+
 def refresh_features(spark: SparkSession, history: DataFrame, first_change: DataFrame,
-                     stored: DataFrame | None, path: str) -> DataFrame:
+                     stored: DataFrame | None, path: str, buckets: int = FEATURE_BUCKETS) -> DataFrame:
     """Bring the stored feature layer at ``path`` up to date with ``history``.
 
     ``first_change`` holds, per symbol, the time of its earliest new or
     revised bar. Rows before it keep their stored values; from it on, the
     symbol's features are recomputed over its whole history (recurrences
-    depend on every earlier bar) and replace the stored rows. Symbols without
-    change keep all rows.
+    depend on every earlier bar) and replace the stored rows. The layer is
+    partitioned by symbol bucket and only the buckets of changed symbols are
+    rewritten; untouched buckets keep their files.
     """
     bars = history.select(*BAR_COLUMNS)
     if stored is None:
-        write_layer(I.all_indicators(bars), path)
-        return read_layer(spark, path)
+        write_buckets(I.all_indicators(bars), path, buckets, replace_all=True)
+        return read_layer(spark, path).drop(BUCKET)
     touched = bars.join(first_change.select("symbol"), "symbol", "left_semi")
     fresh = I.all_indicators(touched).join(first_change, "symbol").where(F.col("ts") >= F.col("_from"))
-    kept = stored.join(first_change, "symbol", "left") \
-        .where(F.col("_from").isNull() | (F.col("ts") < F.col("_from")))
+    hit = first_change.select(symbol_bucket(buckets).alias(BUCKET)).distinct()
+    kept = (stored.join(hit, BUCKET, "left_semi").join(first_change, "symbol", "left")
+            .where(F.col("_from").isNull() | (F.col("ts") < F.col("_from"))).drop(BUCKET))
     merged = kept.drop("_from").unionByName(fresh.drop("_from"))
-    return replace_layer(merged, path)
+    # The new rows of the touched buckets are read from the layer being
+    # rewritten, so they are checkpointed before the overwrite.
+    shared_dir(spark)
+    write_buckets(merged.checkpoint(eager=True), path, buckets, replace_all=False)
+    return read_layer(spark, path).drop(BUCKET)
 
 
-def refresh_feature_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge downloads not merged before into the stored history, then refresh the features.
+def refresh_from(spark: SparkSession, raw: DataFrame, downloads: DataFrame, root: str) -> DataFrame:
+    """Merge the downloads not merged before into ``root``'s history and refresh its features.
 
     The merged download ids are stored beside the history, so a rerun with
     no new download finds nothing to do and leaves both layers unchanged.
     """
-    root = layer_path(spark, tables_dir, "refresh_feature_layer", "state")
     hist_path, feat_path, done_path = f"{root}/history", f"{root}/features", f"{root}/merged_downloads"
-    downloads = read_downloads(spark, tables_dir).where(F.col("status") == "ok")
+    ok = downloads.where(F.col("status") == "ok")
     done = read_layer(spark, done_path) if layer_exists(spark, done_path) else None
-    new = downloads if done is None else downloads.join(done, "fetch_id", "left_anti")
+    new = ok if done is None else ok.join(done, "fetch_id", "left_anti")
+    shared_dir(spark)
     new = new.checkpoint(eager=True)
     stored = read_layer(spark, feat_path) if layer_exists(spark, feat_path) else None
     if new.isEmpty():
-        return stored if stored is not None else read_layer(spark, feat_path)
-    raw = read_raw_bars(spark, tables_dir).join(new.select("fetch_id"), "fetch_id", "left_semi")
-    history = merge_into_history(spark, raw, new, hist_path)
+        return (stored if stored is not None else read_layer(spark, feat_path)).drop(BUCKET)
+    rows = raw.join(new.select("fetch_id"), "fetch_id", "left_semi")
+    history = merge_into_history(spark, rows, new, hist_path)
     # Bars the new downloads won are exactly the new or revised ones.
     first_change = (history.join(new.select("fetch_id"), "fetch_id", "left_semi")
                     .groupBy("symbol").agg(F.min("ts").alias("_from")))
     result = refresh_features(spark, history.select(*H.HISTORY_COLUMNS), first_change, stored, feat_path)
     ids = new.select("fetch_id")
     merged_ids = ids if done is None else done.unionByName(ids)
-    replace_layer(merged_ids, done_path, sort_by=("fetch_id",), partition_key=None)
+    replace_layer(merged_ids, done_path, sort_by=("fetch_id",))
     return result
+
+
+def refresh_feature_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring this tables folder's stored history and feature layer up to date."""
+    root = layer_path(spark, tables_dir, "refresh_feature_layer", "state")
+    return refresh_from(spark, read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir), root)

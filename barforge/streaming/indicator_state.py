@@ -152,22 +152,39 @@ class IndicatorStateUpdater:
         self.bars = KeyedTable(f"{root}/hourly_bars", ["symbol", "bucket_start"])
         self.state = KeyedTable(f"{root}/state", ["symbol"])
         self.latest = KeyedTable(f"{root}/latest", ["symbol"])
+        # One row per batch: the newest bar time seen so far.
+        self.progress = KeyedTable(f"{root}/progress", ["feed"])
         self.lateness = lateness
         self.settings = s
 
+    def _newest(self, spark: SparkSession, updates: DataFrame, batch_id: int):
+        newest = updates.agg(F.max("bucket_start")).first()[0]
+        if self.progress.exists(spark):
+            prior = self.progress.rows(spark, before=batch_id).agg(F.max("newest")).first()[0]
+            if prior is not None and (newest is None or prior > newest):
+                newest = prior
+        self.progress.write_batch(
+            spark.createDataFrame([("trades", newest)], "feed string, newest timestamp"), batch_id)
+        return newest
+
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         self.bars.write_batch(updates, batch_id)
-        touched = updates.select("symbol").distinct()
-        bars = self.bars.current(spark).join(touched, "symbol", "left_semi")
-        newest = self.bars.rows(spark).agg(F.max("bucket_start")).first()[0]
+        # Read the stored batch back rather than re-running the stateful plan.
+        updates = self.bars.batch(spark, batch_id)
+        newest = self._newest(spark, updates, batch_id)
         freeze_before = newest - self.lateness - dt.timedelta(hours=1)
+        touched = updates.select("symbol").distinct()
         if self.state.exists(spark) and self.state.rows(spark, before=batch_id).limit(1).count():
-            state = self.state.current(spark, before=batch_id)
+            state = self.state.winners(self.state.rows(spark, before=batch_id).join(touched, "symbol", "left_semi"))
         else:
             state = spark.createDataFrame([], STATE_SCHEMA)
-        tail = (bars.join(state, "symbol", "left")
-                .where(F.col("frozen_ts").isNull() | (F.col("bucket_start") > F.col("frozen_ts")))
+        # Only the touched symbols' bars after their frozen point are read.
+        open_rows = (self.bars.rows(spark).join(touched, "symbol", "left_semi")
+                     .join(state.select("symbol", "frozen_ts"), "symbol", "left")
+                     .where(F.col("frozen_ts").isNull() | (F.col("bucket_start") > F.col("frozen_ts")))
+                     .drop("frozen_ts"))
+        tail = (self.bars.winners(open_rows).join(state, "symbol", "left")
                 .select("symbol", F.col("bucket_start").alias("ts"), "high", "low", "close",
                         *[c for c in state.columns if c != "symbol"])
                 .withColumn("freeze_before", F.lit(freeze_before).cast("timestamp")))

@@ -30,6 +30,10 @@ class KeyedTable:
         """Store one micro-batch's rows, replacing any earlier attempt of the same batch."""
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows stored by one micro-batch."""
+        return spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
+
     def exists(self, spark: SparkSession) -> bool:
         return has_batches(spark, self.path)
 
@@ -42,7 +46,14 @@ class KeyedTable:
 
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The winning row of every key (no batch column)."""
-        df = self.rows(spark, before)
+        return self.winners(self.rows(spark, before))
+
+    def winners(self, df: DataFrame) -> DataFrame:
+        """The winning row of every key among ``df``, rows of this table already narrowed down.
+
+        Narrowing by key columns first (one symbol, recent times) is safe:
+        every row of a key competes only with rows of the same key.
+        """
         others = [c for c in df.columns if c not in self.keys and c != BATCH]
         rank: Column = F.struct(*[F.col(c) for c in self.order])
         won = df.groupBy(*self.keys).agg(F.max_by(F.struct(*others), rank).alias("_w"))

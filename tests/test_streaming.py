@@ -42,3 +42,42 @@ def test_late_trade_updates_its_own_hour(spark):
     got = {r["bucket_start"].hour: (r["high"], r["close"], r["volume"], r["trades"])
            for r in TS.hourly_bars(spark, table).collect()}
     assert got == {14: (15.0, 15.0, 2, 2), 15: (11.0, 11.0, 1, 1)}
+
+
+def test_indicator_state_resumes_and_matches_batch(spark):
+    from pyspark.sql import functions as F
+
+    from barforge.operators import bars as B
+    from barforge.operators import indicators as I
+    from barforge.streaming.indicator_state import latest_indicators
+
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, tables, ck = (os.path.join(root, p) for p in ("landing", "tables", "checkpoint"))
+    # Made-up trades: two symbols, one trade every 20 minutes for eight days,
+    # every seventh one reported a day late and every eleventh one repeated.
+    rows = []
+    for i in range(8 * 72):
+        for k, sym in enumerate(("A", "B")):
+            price = 100 + ((i * (3 + k)) % 17) - ((i * 5) % 11) * 0.5
+            late = 24 if i % 7 == 0 else 0
+            rows.append(trade(2 * i + k, 20 * i, float(price), size=1 + i % 3, late_hours=late, symbol=sym))
+            if i % 11 == 0:
+                rows.append(rows[-1])
+    rows.sort(key=lambda r: (r[6], r[0]))
+    half = len(rows) // 2
+    land(spark, landing, rows[:half])
+    TS.start_indicator_state(spark, landing, tables, ck).awaitTermination()
+    for chunk in (rows[half:half + 300], rows[half + 300:]):
+        land(spark, landing, chunk)
+        TS.start_indicator_state(spark, landing, tables, ck).awaitTermination()
+    got = {r["symbol"]: r for r in latest_indicators(spark, tables).collect()}
+    ticks = spark.createDataFrame(rows, TICKS)
+    hourly = B.tick_bars(B.dedup_trades(ticks), "hour").select(
+        "symbol", F.col("bucket_start").alias("ts"), "open", "high", "low", "close", "volume")
+    feats = I.all_indicators(hourly)
+    last = feats.groupBy("symbol").agg(F.max("ts").alias("ts")).join(feats, ["symbol", "ts"]).collect()
+    for r in last:
+        g = got[r["symbol"]]
+        assert g["ts"] == r["ts"] and g["supertrend"] == r["supertrend"]
+        for c in ("close", "ema20", "rsi14", "atr14"):
+            assert abs(g[c] - r[c]) < 1e-9, (c, g[c], r[c])
