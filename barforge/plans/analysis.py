@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barforge.operators import stats as S
 from barforge.operators import universe as U
 from barforge.plans.indicators import _bars
+from barforge.plans.layers import layer_path, read_layer, write_layer
 from barforge.sources.tables import read_instruments
 
 
@@ -25,8 +27,11 @@ def full_analysis_frames(spark: SparkSession, tables_dir: str) -> dict[str, Data
 
 
 def full_analysis(spark, tables_dir):
-    """Return and market statistics per symbol; the seasonality rows come with ``full_analysis_frames``."""
-    return full_analysis_frames(spark, tables_dir)["summary"]
+    """Store the per-symbol statistics with their seasonality rows; return the statistics."""
+    root = layer_path(spark, tables_dir, "full_analysis", "analysis")
+    for name, df in full_analysis_frames(spark, tables_dir).items():
+        write_layer(df, f"{root}/{name}", sort_by=("symbol",))
+    return read_layer(spark, f"{root}/summary")
 
 
 def returns_by_year(spark, tables_dir):
@@ -34,15 +39,22 @@ def returns_by_year(spark, tables_dir):
 
 
 def returns_by_month(spark, tables_dir):
-    return S.returns_by_month(_bars(spark, tables_dir))
+    """Mean return per symbol and calendar month, January first."""
+    return S.returns_by_month(_bars(spark, tables_dir)).orderBy("symbol", "month")
 
 
 def returns_by_weekday(spark, tables_dir):
     return S.returns_by_weekday(_bars(spark, tables_dir))
 
 
+GRAIN_ORDER = {"year": 0, "month": 1, "weekday": 2}
+
+
 def seasonality(spark, tables_dir):
-    return S.seasonality(_bars(spark, tables_dir))
+    """Yearly, monthly and weekday mean returns, in that order per symbol."""
+    out = S.seasonality(_bars(spark, tables_dir))
+    grain = F.create_map(*[F.lit(x) for kv in GRAIN_ORDER.items() for x in kv])[F.col("grain")]
+    return out.orderBy("symbol", grain, "ordinal")
 
 
 def monthly_returns(spark, tables_dir):

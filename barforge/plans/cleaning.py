@@ -15,9 +15,13 @@ RAW_LAYER_COLUMNS = (*[f.name for f in RAW_BARS.fields], "requested_at")
 
 
 def vendor_rows(raw: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Raw rows exactly as stored, with their download's request time (NULL when unknown)."""
+    """Raw rows exactly as stored, with their download's request time (NULL when unknown).
+
+    Columns beyond the fixed schema pass through after ``requested_at``.
+    """
     stamps = downloads.select("fetch_id", "requested_at").dropDuplicates(["fetch_id"])
-    return raw.join(stamps, "fetch_id", "left").select(*RAW_LAYER_COLUMNS)
+    extra = [c for c in raw.columns if c not in RAW_LAYER_COLUMNS]
+    return raw.join(stamps, "fetch_id", "left").select(*RAW_LAYER_COLUMNS, *extra)
 
 
 def ingest_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ def all_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_rows(spark, tables_dir):
-    return last_rows(features_frame(spark, tables_dir), DEFAULTS.latest_rows)
+    """Each symbol's newest 250 feature rows, oldest first."""
+    return last_rows(features_frame(spark, tables_dir), DEFAULTS.latest_rows).orderBy("symbol", "ts")
 
 
 def earliest_rows(spark, tables_dir):

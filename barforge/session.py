@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "barforge",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # The per-series kernels spend far more time per byte than JVM
+        # operators; keep coalesced partitions small so they stay parallel.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
