@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barforge.operators import cleaning as C
 from barforge.operators import history as H
 from barforge.operators.universe import download_audit as audit_downloads
-from barforge.plans.layers import layer_exists, layer_path, read_layer, replace_layer, write_layer
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, symbol_bucket, write_buckets,
+                                   write_layer)
+from barforge.session import shared_dir
 from barforge.schema import RAW_BARS
 from barforge.sources.tables import read_downloads, read_instruments, read_raw_bars
 
@@ -71,18 +73,29 @@ def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, path)
 
 
-def merge_into_history(spark: SparkSession, raw: DataFrame, downloads: DataFrame, path: str) -> DataFrame:
-    """Merge cleaned downloads into the stored bar history at ``path``.
+HISTORY_BUCKETS = 64
+
+
+def merge_into_history(spark: SparkSession, raw: DataFrame, downloads: DataFrame, path: str,
+                       buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """Merge cleaned downloads into the stored bar history at ``path``; return the whole history.
 
     Stored rows and new rows compete per (symbol, ts) on (request time,
-    fetch id), so applying the same downloads again changes nothing.
+    fetch id), so applying the same downloads again changes nothing. The
+    history is partitioned by symbol bucket: a merge reads and rewrites only
+    the buckets of symbols in the new downloads.
     """
-    new = H.cleaned_with_precedence(raw, downloads)
+    new = H.cleaned_with_precedence(raw, downloads).withColumn(BUCKET, symbol_bucket(buckets))
     if layer_exists(spark, path):
-        merged = H.merge_bars(read_layer(spark, path).select(*H.STORED_COLUMNS), new)
+        hit = new.select(BUCKET).distinct()
+        stored = read_layer(spark, path).join(hit, BUCKET, "left_semi").select(*H.STORED_COLUMNS, BUCKET)
+        merged = H.merge_bars(stored.drop(BUCKET), new.drop(BUCKET))
+        shared_dir(spark)
+        # The touched buckets are read and rewritten: checkpoint the new rows first.
+        write_buckets(merged.checkpoint(eager=True), path, buckets, replace_all=False)
     else:
-        merged = H.merge_bars(new)
-    return replace_layer(merged, path)
+        write_buckets(H.merge_bars(new.drop(BUCKET)), path, buckets, replace_all=True)
+    return read_layer(spark, path).drop(BUCKET)
 
 
 def history_path(spark: SparkSession, tables_dir: str, job: str = "upsert_bar_history") -> str:
