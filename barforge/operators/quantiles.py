@@ -1,0 +1,69 @@
+"""Exact quantiles per key without holding a key's values in one buffer.
+
+An exact percentile aggregate keeps every value of a group together, which
+fails when one symbol carries a large share of the rows. Here:
+
+1. a bounded sketch (``percentile_approx``) per key gives cut points that
+   split the key's values into about ``buckets`` value ranges;
+2. rows are counted per (key, bucket, value) -- a shuffle spread by bucket
+   and value, combined before it;
+3. bucket counts give each bucket's first rank; only the buckets holding
+   the wanted ranks are ranked, over their distinct values with counts;
+4. the quantile at position ``p * (n - 1)`` interpolates linearly between
+   the values at the neighbouring ranks, as an exact percentile does.
+
+Each step works on one bucket or on per-key tables of at most ``buckets``
+rows, so no task holds more than about ``1/buckets`` of a key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from barforge.operators.joins import join_small
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
+                    keys: Sequence[str], buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+    """One row per key with at least one non-NULL value: a column per quantile in ``names``."""
+    keys = list(keys)
+    v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    sketch = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.array_distinct(F.percentile_approx("_v", cut_probs, accuracy)).alias("_cuts"))
+    # Bucket = number of cut points below the value; equal values share a bucket.
+    bucketed = join_small(v, sketch.select(*keys, "_cuts"), keys).select(
+        *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"))
+    per_value = bucketed.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    per_bucket = per_value.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bn"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+
+    wanted = F.array(*[F.struct(F.lit(n).alias("_q"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("_pos"))
+                       for p, n in zip(probs, names)])
+    targets = sketch.select(*keys, F.inline(wanted))
+    ends = F.array(F.struct(F.lit("lo").alias("_end"), F.floor("_pos").cast("long").alias("_rank")),
+                   F.struct(F.lit("hi").alias("_end"), F.ceil("_pos").cast("long").alias("_rank")))
+    ranks = targets.select(*keys, "_q", "_pos", F.inline(ends))
+    located = ranks.join(per_bucket, keys).where(
+        (F.col("_off") <= F.col("_rank")) & (F.col("_rank") < F.col("_off") + F.col("_bn")))
+
+    needed = located.select(*keys, "_b").distinct()
+    vals = per_value.join(needed, [*keys, "_b"], "left_semi")
+    running = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    vals = (vals.withColumn("_cum", F.sum("_c").over(running))
+            .join(per_bucket.select(*keys, "_b", "_off"), [*keys, "_b"])
+            .select(*keys, "_b", "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
+                    (F.col("_off") + F.col("_cum") - 1).alias("_last")))
+    hits = located.select(*keys, "_b", "_q", "_pos", "_end", "_rank").join(vals, [*keys, "_b"]).where(
+        (F.col("_first") <= F.col("_rank")) & (F.col("_rank") <= F.col("_last")))
+    ends_found = hits.groupBy(*keys, "_q", "_pos").agg(
+        F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_hi"))
+    q = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    out = ends_found.withColumn("_val", F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(q))
+    return out.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == n, F.col("_val"))).alias(n) for n in names])

@@ -2,7 +2,8 @@
 
 Every statistic is a grouped aggregate over ``symbol`` (and a calendar key),
 so Spark combines partial results before the shuffle and a hot symbol does
-not land whole in one task. They skip NULL returns, which are the first bar
+not land whole in one task. Exact medians and quartiles come from
+``exact_quantiles``, which never buffers a whole symbol either. They skip NULL returns, which are the first bar
 of each series and bars after a zero close.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from barforge.config import DEFAULTS, IndicatorSettings
 from barforge.functions.columns import month_name_of, safe_div, weekday_index, weekday_name_of
 from barforge.operators.joins import join_small
+from barforge.operators.quantiles import exact_quantiles
 from barforge.operators.windows import with_daily_return
 
 R = "daily_return"
@@ -25,11 +27,18 @@ def _r() -> Column:
     return F.col(R)
 
 
+RETURN_STAT_COLUMNS = ("mean_return", "median_return", "max_return", "min_return", "std_dev", "variance",
+                       "skewness", "kurtosis")
+
+
 def return_stat_aggs() -> list[Column]:
-    """Mean, exact median, extremes, sample dispersion and population shape of returns."""
+    """Mean, extremes, sample dispersion and population shape of returns.
+
+    The exact median is not an aggregate here: ``with_median`` adds it
+    without holding a symbol's returns in one buffer.
+    """
     return [
         F.avg(_r()).alias("mean_return"),
-        F.median(_r()).alias("median_return"),
         F.max(_r()).alias("max_return"),
         F.min(_r()).alias("min_return"),
         F.stddev_samp(_r()).alias("std_dev"),
@@ -57,8 +66,18 @@ def market_stat_aggs() -> list[Column]:
     ]
 
 
+def with_median(stats: DataFrame, returns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the exact ``median_return`` to per-key statistics, in its column position."""
+    med = exact_quantiles(returns, R, (0.5,), ("median_return",), keys)
+    out = stats.join(med, list(keys), "left")
+    cols = [c for c in stats.columns]
+    cols.insert(cols.index("mean_return") + 1, "median_return")
+    return out.select(*cols)
+
+
 def return_stats(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    return with_daily_return(bars, keys).groupBy(*keys).agg(*return_stat_aggs())
+    r = with_daily_return(bars, keys)
+    return with_median(r.groupBy(*keys).agg(*return_stat_aggs()), r, keys)
 
 
 def market_stats(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -66,8 +85,9 @@ def market_stats(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFram
 
 
 def full_analysis(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Return and market statistics in one aggregate pass."""
-    return with_daily_return(bars, keys).groupBy(*keys).agg(*return_stat_aggs(), *market_stat_aggs())
+    """Return and market statistics in one aggregate pass, plus the exact median."""
+    r = with_daily_return(bars, keys)
+    return with_median(r.groupBy(*keys).agg(*return_stat_aggs(), *market_stat_aggs()), r, keys)
 
 
 def returns_by_year(bars: DataFrame, keys=("symbol",)) -> DataFrame:
@@ -189,13 +209,13 @@ def column_profile(bars: DataFrame, columns: Sequence[str] = ("open", "high", "l
     """Per (symbol, column): count, mean, sample deviation, min, exact quartiles, max."""
     typed = bars.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
     long = typed.unpivot(list(keys), list(columns), "column", "v")
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = long.groupBy(*keys, "column").agg(
+    groups = [*keys, "column"]
+    g = long.groupBy(*groups).agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"))
-    return g.select(*keys, "column", "n", "mean", "std", "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-                    "max")
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    q = exact_quantiles(long, "v", (0.25, 0.5, 0.75), ("q25", "q50", "q75"), groups)
+    return g.join(q, groups, "left").select(*keys, "column", "n", "mean", "std", "min", "q25", "q50", "q75",
+                                            "max")
 
 
 def return_histogram(bars: DataFrame, bins: int = DEFAULTS.histogram_bins, keys=("symbol",)) -> DataFrame:
@@ -257,5 +277,6 @@ def report_summary(bars: DataFrame, s: IndicatorSettings = DEFAULTS, keys=("symb
         (sd * F.lit(float(s.periods_per_year) ** 0.5 * 100.0)).alias("annualized_volatility_pct"))
     pct = safe_div(F.col("latest_close") - F.col("first_close"), F.col("first_close")) * F.lit(100.0)
     g = g.withColumn("pct_change", pct).withColumn("trend", trend_label(pct, s.trend_threshold_pct))
+    g = with_median(g, r, keys)
     months = best_worst_month(returns_by_month(bars, keys), keys)
     return g.join(months, list(keys), "left")
