@@ -20,11 +20,21 @@ from barforge.session import shared_dir
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fix_small(small: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a small table once and count it; reuse the result for several joins."""
+    shared_dir(small.sparkSession)
+    fixed = small.checkpoint(eager=True)
+    return fixed, fixed.count()
+
+
+def join_fixed(big: DataFrame, fixed: DataFrame, rows: int, on: Sequence[str] | str, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join with a table fixed by ``fix_small``: broadcast within the limit, shuffle beyond."""
+    return big.join(F.broadcast(fixed) if rows <= max_rows else fixed, on, how)
+
+
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when it has at most ``max_rows`` rows."""
-    shared_dir(big.sparkSession)
-    fixed = small.checkpoint(eager=True)
-    if fixed.count() <= max_rows:
-        return big.join(F.broadcast(fixed), on, how)
-    return big.join(fixed, on, how)
+    fixed, rows = fix_small(small)
+    return join_fixed(big, fixed, rows, on, how, max_rows)

@@ -14,6 +14,11 @@ fails when one symbol carries a large share of the rows. Here:
 
 Each step works on one bucket or on per-key tables of at most ``buckets``
 rows, so no task holds more than about ``1/buckets`` of a key.
+
+Keys whose value count is at most ``buffer_limit`` take Spark's exact
+``percentile`` aggregate instead: its buffer is then bounded by that count,
+and it needs one shuffle where the selection needs several. Counts are taken
+first, so the choice is made per key from measured sizes.
 """
 
 from __future__ import annotations
@@ -23,20 +28,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barforge.operators.joins import join_small
+from barforge.operators.joins import fix_small, join_fixed
+
+
+BUFFER_LIMIT = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                    keys: Sequence[str], buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+                    keys: Sequence[str], buckets: int = 256, accuracy: int = 2_000,
+                    buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """One row per key with at least one non-NULL value: a column per quantile in ``names``."""
     keys = list(keys)
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    counts, n_keys = fix_small(v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    largest = counts.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= buffer_limit:
+        return _buffered(v, probs, names, keys)
+    small = counts.where(F.col("_n") <= buffer_limit).select(*keys)
+    large = counts.where(F.col("_n") > buffer_limit).select(*keys)
+    return (_buffered(join_fixed(v, small, n_keys, keys, "left_semi"), probs, names, keys)
+            .unionByName(_selected(join_fixed(v, large, n_keys, keys, "left_semi"), probs, names, keys,
+                                   buckets, accuracy)))
+
+
+def _buffered(v: DataFrame, probs: Sequence[float], names: Sequence[str], keys: list[str]) -> DataFrame:
+    """Exact percentiles by Spark's aggregate, for keys of a bounded value count."""
+    q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
+    return v.groupBy(*keys).agg(q.alias("_q")).select(*keys, *[F.col("_q")[i].alias(n)
+                                                             for i, n in enumerate(names)])
+
+
+def _selected(v: DataFrame, probs: Sequence[float], names: Sequence[str], keys: list[str],
+              buckets: int, accuracy: int) -> DataFrame:
+    """Exact percentiles by bucketed rank selection, for keys of any size."""
     cut_probs = [i / buckets for i in range(1, buckets)]
-    sketch = v.groupBy(*keys).agg(
+    # The sketch only sets bucket sizes; the result is exact whatever its error.
+    sketch, n_keys = fix_small(v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.array_distinct(F.percentile_approx("_v", cut_probs, accuracy)).alias("_cuts"))
+        F.array_distinct(F.percentile_approx("_v", cut_probs, accuracy)).alias("_cuts")))
     # Bucket = number of cut points below the value; equal values share a bucket.
-    bucketed = join_small(v, sketch.select(*keys, "_cuts"), keys).select(
+    bucketed = join_fixed(v, sketch.select(*keys, "_cuts"), n_keys, keys).select(
         *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"))
     per_value = bucketed.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
     per_bucket = per_value.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bn"))

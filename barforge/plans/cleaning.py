@@ -87,12 +87,15 @@ def merge_into_history(spark: SparkSession, raw: DataFrame, downloads: DataFrame
     """
     new = H.cleaned_with_precedence(raw, downloads).withColumn(BUCKET, symbol_bucket(buckets))
     if layer_exists(spark, path):
-        hit = new.select(BUCKET).distinct()
-        stored = read_layer(spark, path).join(hit, BUCKET, "left_semi").select(*H.STORED_COLUMNS, BUCKET)
-        merged = H.merge_bars(stored.drop(BUCKET), new.drop(BUCKET))
+        stored = read_layer(spark, path)
+        bucketed = BUCKET in stored.columns
+        if bucketed:
+            stored = stored.join(new.select(BUCKET).distinct(), BUCKET, "left_semi")
+        merged = H.merge_bars(stored.select(*H.STORED_COLUMNS), new.drop(BUCKET))
         shared_dir(spark)
-        # The touched buckets are read and rewritten: checkpoint the new rows first.
-        write_buckets(merged.checkpoint(eager=True), path, buckets, replace_all=False)
+        # The touched buckets are read and rewritten: checkpoint the new rows
+        # first. A history stored without buckets is rewritten whole, once.
+        write_buckets(merged.checkpoint(eager=True), path, buckets, replace_all=not bucketed)
     else:
         write_buckets(H.merge_bars(new.drop(BUCKET)), path, buckets, replace_all=True)
     return read_layer(spark, path).drop(BUCKET)

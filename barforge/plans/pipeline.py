@@ -107,14 +107,18 @@ def refresh_features(spark: SparkSession, history: DataFrame, first_change: Data
         return read_layer(spark, path).drop(BUCKET)
     touched = bars.join(first_change.select("symbol"), "symbol", "left_semi")
     fresh = I.all_indicators(touched).join(first_change, "symbol").where(F.col("ts") >= F.col("_from"))
-    hit = first_change.select(symbol_bucket(buckets).alias(BUCKET)).distinct()
-    kept = (stored.join(hit, BUCKET, "left_semi").join(first_change, "symbol", "left")
-            .where(F.col("_from").isNull() | (F.col("ts") < F.col("_from"))).drop(BUCKET))
+    bucketed = BUCKET in stored.columns
+    if bucketed:
+        hit = first_change.select(symbol_bucket(buckets).alias(BUCKET)).distinct()
+        stored = stored.join(hit, BUCKET, "left_semi").drop(BUCKET)
+    kept = (stored.join(first_change, "symbol", "left")
+            .where(F.col("_from").isNull() | (F.col("ts") < F.col("_from"))))
     merged = kept.drop("_from").unionByName(fresh.drop("_from"))
     # The new rows of the touched buckets are read from the layer being
-    # rewritten, so they are checkpointed before the overwrite.
+    # rewritten, so they are checkpointed before the overwrite. A layer
+    # stored without buckets is rewritten whole, once.
     shared_dir(spark)
-    write_buckets(merged.checkpoint(eager=True), path, buckets, replace_all=False)
+    write_buckets(merged.checkpoint(eager=True), path, buckets, replace_all=not bucketed)
     return read_layer(spark, path).drop(BUCKET)
 
 

@@ -1,20 +1,23 @@
-"""Exact distributed quantiles equal the exact percentile aggregate."""
+"""Exact distributed quantiles equal the exact percentile aggregate, by either method or both at once."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from barforge.operators.quantiles import exact_quantiles
 
 
-def test_matches_exact_percentile(spark):
+@pytest.mark.parametrize("buffer_limit", [0, 100, 10**9])
+def test_matches_exact_percentile(spark, buffer_limit):
     rng = random.Random(3)
     rows = [("A", float(rng.randint(-50, 50))) for _ in range(3000)]          # many repeats
     rows += [("B", rng.gauss(0, 1)) for _ in range(2001)]
     rows += [("C", 7.0)] * 5 + [("D", 1.0), ("D", 2.0), ("D", 4.0), ("D", 10.0), ("D", None)]
     df = spark.createDataFrame(rows, "k string, x double")
     probs, names = (0.25, 0.5, 0.75), ("q25", "q50", "q75")
-    got = {r["k"]: r for r in exact_quantiles(df, "x", probs, names, ["k"], buckets=16).collect()}
+    got = {r["k"]: r for r in exact_quantiles(df, "x", probs, names, ["k"], buckets=16,
+                                                         buffer_limit=buffer_limit).collect()}
     ref = df.groupBy("k").agg(F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
     for r in ref:
         for i, n in enumerate(names):
