@@ -10,7 +10,8 @@ from barforge.operators.universe import download_audit as audit_downloads
 from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, symbol_bucket, write_buckets,
                                    write_layer)
 from barforge.session import shared_dir
-from barforge.schema import RAW_BARS
+from barforge.schema import CLEAN_BARS, RAW_BARS
+from barforge.sources.csv_files import read_bar_files, read_table_csv, write_table_csv
 from barforge.sources.tables import read_downloads, read_instruments, read_raw_bars
 
 RAW_LAYER_COLUMNS = (*[f.name for f in RAW_BARS.fields], "requested_at")
@@ -62,6 +63,23 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, path)
 
 
+def clean_bar_files(spark: SparkSession, csv_path: str, out_path: str, symbol: str | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Clean headed vendor CSV files and store the clean layer at ``out_path``.
+
+    Each symbol's newest file is cleaned by the same rules as ``clean_bars``;
+    the layer is written as Parquet or, with ``fmt="csv"``, as headed CSV.
+    Returns the stored layer.
+    """
+    raw, downloads = read_bar_files(spark, csv_path, symbol)
+    clean = C.clean_bars(raw, downloads)
+    if fmt == "csv":
+        write_table_csv(clean, out_path)
+        return read_table_csv(spark, out_path, CLEAN_BARS)
+    write_layer(clean, out_path)
+    return read_layer(spark, out_path)
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cleaning_audit(read_raw_bars(spark, tables_dir))
 
