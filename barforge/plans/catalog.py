@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "tick_bars": ticks.tick_bars,
     "tick_hourly_indicators": ticks.tick_hourly_indicators,
     "approx_tick_price_quantiles": ticks.approx_tick_price_quantiles,
+    "tick_price_ema": ticks.tick_price_ema,
     "weekly_bars": ticks.weekly_bars,
     "event_hourly_bars": ticks.event_hourly_bars,
 }

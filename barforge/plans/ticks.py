@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import bars as B
 from barforge.operators import indicators as I
+from barforge.operators.long_series import trade_price_ema
 from barforge.operators.stats import approx_quantiles
 from barforge.plans.indicators import _bars
 from barforge.sources.tables import read_table, read_ticks
@@ -28,6 +29,17 @@ def tick_hourly_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.all_indicators(hourly)
 
 
+def tick_price_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EMA 20, 50 and 200 of each symbol's trade prices over every trade, counted once.
+
+    Trades are ordered by (ts, trade_id), however late they arrived. The
+    averages are exact; the series is processed in UTC-hour blocks, so a
+    symbol with a large share of the trades is spread over many tasks.
+    """
+    trades = B.dedup_trades(read_ticks(spark, tables_dir), ("symbol", "ts", "trade_id", "price"))
+    return trade_price_ema(trades)
+
+
 def approx_tick_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades = B.dedup_trades(read_ticks(spark, tables_dir)).withColumn("day", F.to_date("ts"))
     return approx_quantiles(trades, "price", (0.05, 0.5, 0.95), ("p05", "p50", "p95"), ("symbol", "day"))

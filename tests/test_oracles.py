@@ -28,6 +28,7 @@ KEYS = {
     "trend_breadth": ["asset_class", "trend"],
     "summary_tables": ["symbol", "sheet", "metric"],
     "chart_series": ["symbol", "ts", "panel", "series"],
+    "tick_price_ema": ["trade_id"],
 }
 PER_SYMBOL = {"return_stats", "market_stats", "full_analysis", "kpis", "overall_trend",
               "annualized_volatility", "best_worst_month", "period_coverage", "approx_return_quantiles",
