@@ -40,10 +40,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     """One row per key with at least one non-NULL value: a column per quantile in ``names``."""
     keys = list(keys)
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    counts, n_keys = fix_small(v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One small job decides; the per-key counts are fixed only when a large key exists.
     largest = counts.agg(F.max("_n")).first()[0]
     if largest is None or largest <= buffer_limit:
         return _buffered(v, probs, names, keys)
+    counts, n_keys = fix_small(counts)
     small = counts.where(F.col("_n") <= buffer_limit).select(*keys)
     large = counts.where(F.col("_n") > buffer_limit).select(*keys)
     return (_buffered(join_fixed(v, small, n_keys, keys, "left_semi"), probs, names, keys)
