@@ -21,6 +21,7 @@ from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer,
 from barforge.session import shared_dir
 from barforge.plans.outputs import dashboard_tables, reports, write_reports, write_tables
 from barforge.schema import BAR_COLUMNS, RAW_BARS, require_columns
+from barforge.sources.csv_files import read_bar_files, write_table_csv
 from barforge.sources.tables import read_downloads, read_raw_bars
 
 
@@ -38,6 +39,23 @@ def _stage(name, fn):
 def run_daily(spark: SparkSession, tables_dir: str, root: str, restart: bool = False,
               generated: str = "") -> DataFrame:
     """Run ingest, clean, features, analysis, dashboard and reports; return the feature layer."""
+    return _run(spark, lambda: (read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir)),
+                root, restart, generated)
+
+
+def run_from_csv(spark: SparkSession, csv_path: str, root: str, restart: bool = False,
+                 generated: str = "", export_csv: bool = True) -> DataFrame:
+    """The daily run over headed vendor CSV files (a file, folder or glob) instead of tables.
+
+    Each file is one download and its modification time the request time
+    (see ``sources.csv_files``). With ``export_csv`` the clean and feature
+    layers are also stored as headed CSV below ``root/csv``.
+    """
+    return _run(spark, lambda: read_bar_files(spark, csv_path), root, restart, generated, export_csv)
+
+
+def _run(spark: SparkSession, load, root: str, restart: bool, generated: str,
+         export_csv: bool = False) -> DataFrame:
     raw_path, clean_path, feat_path = f"{root}/raw", f"{root}/clean", f"{root}/features"
 
     def ingest():
@@ -45,7 +63,8 @@ def run_daily(spark: SparkSession, tables_dir: str, root: str, restart: bool = F
             if not layer_exists(spark, raw_path):
                 raise FileNotFoundError(f"no stored raw layer at {raw_path}")
             return
-        rows = vendor_rows(read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir))
+        raw, downloads = load()
+        rows = vendor_rows(raw, downloads)
         write_layer(rows, raw_path, sort_by=("fetch_id", "seq"), partition_key="fetch_id")
 
     def clean():
@@ -76,8 +95,14 @@ def run_daily(spark: SparkSession, tables_dir: str, root: str, restart: bool = F
         feats = read_layer(spark, feat_path)
         write_reports(reports(feats.select(*BAR_COLUMNS, "daily_return"), generated), f"{root}/reports")
 
+    def export():
+        if export_csv:
+            write_table_csv(read_layer(spark, clean_path), f"{root}/csv/clean")
+            write_table_csv(read_layer(spark, feat_path), f"{root}/csv/features")
+
     for name, fn in (("ingest_vendor_bars", ingest), ("clean_bars", clean), ("all_indicators", features),
-                     ("full_analysis", analysis), ("chart_series", dashboard), ("market_report", report)):
+                     ("full_analysis", analysis), ("chart_series", dashboard), ("market_report", report),
+                     ("export_csv", export)):
         _stage(name, fn)
     return read_layer(spark, feat_path)
 

@@ -41,3 +41,30 @@ def test_daily_run_restart_gives_same_rows(spark, sf0001):
 def test_restart_without_raw_layer_fails(spark, sf0001):
     with pytest.raises(pipeline.StageError, match="ingest_vendor_bars"):
         pipeline.run_daily(spark, sf0001, tempfile.mkdtemp(prefix="daily-test-"), restart=True)
+
+
+def write_vendor_files(spark, tables_dir, folder):
+    """Each successful download of the tables as a vendor CSV file, in file order, dated by its request."""
+    ok = read_downloads(spark, tables_dir).where(F.col("status") == "ok").select("fetch_id", "requested_at")
+    raw = read_raw_bars(spark, tables_dir).join(ok, "fetch_id").toPandas()
+    for (fetch_id, symbol), rows in raw.groupby(["fetch_id", "symbol"]):
+        path = os.path.join(folder, f"download-{fetch_id}", f"{symbol}.csv")
+        os.makedirs(os.path.dirname(path))
+        rows = rows.sort_values("seq")
+        rows.rename(columns={"bar_date": "Date", "open": "Open", "high": "High", "low": "Low", "close": "Close",
+                             "adj_close": "Adj Close", "volume": "Volume"})[
+            ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]].to_csv(path, index=False)
+        stamp = rows["requested_at"].iloc[0].timestamp()
+        os.utime(path, (stamp, stamp))
+
+
+def test_run_from_vendor_csv_equals_run_from_tables(spark, sf0001):
+    files = tempfile.mkdtemp(prefix="vendor-csv-")
+    write_vendor_files(spark, sf0001, files)
+    from_tables = pipeline.run_daily(spark, sf0001, tempfile.mkdtemp(prefix="daily-test-")).drop("fetch_id")
+    root = tempfile.mkdtemp(prefix="daily-csv-test-")
+    from_csv = pipeline.run_from_csv(spark, os.path.join(files, "*", "*.csv"), root).drop("fetch_id")
+    _close(_sorted(from_tables), _sorted(from_csv.select(*from_tables.columns)))
+    exported = spark.read.option("header", True).csv(os.path.join(root, "csv", "features"))
+    assert exported.count() == from_csv.count()
+    assert os.path.isdir(os.path.join(root, "reports"))
