@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from barforge.operators import stats as S
 from barforge.operators import universe as U
+from barforge.operators.windows import with_daily_return
 from barforge.plans.indicators import _bars
 from barforge.plans.layers import layer_path, read_layer, write_layer
+from barforge.session import shared_dir
 from barforge.sources.tables import read_instruments
 
 
@@ -20,9 +22,20 @@ def market_stats(spark, tables_dir):
     return S.market_stats(_bars(spark, tables_dir))
 
 
+def fixed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars with their daily return, written once to the shared checkpoint folder.
+
+    For jobs that run several actions over the bars (a size check, then one
+    write per stored table): each action then reads these rows instead of
+    cleaning the raw rows again.
+    """
+    shared_dir(spark)
+    return with_daily_return(_bars(spark, tables_dir)).checkpoint(eager=True)
+
+
 def full_analysis_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The per-symbol statistics row and the seasonality rows that go with it."""
-    bars = _bars(spark, tables_dir)
+    bars = fixed_bars(spark, tables_dir)
     return {"summary": S.full_analysis(bars), "seasonality": S.seasonality(bars)}
 
 

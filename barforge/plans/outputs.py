@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barforge.config import DEFAULTS
+from barforge.operators import indicators as I
 from barforge.operators import outputs as O
 from barforge.operators import stats as S
 from barforge.operators.rows import latest_rows
-from barforge.plans.indicators import _bars, features_frame
+from barforge.plans.analysis import fixed_bars
 from barforge.plans.layers import layer_path, read_layer, write_layer
+from barforge.schema import BAR_COLUMNS
 from barforge.session import shared_dir
 
 
@@ -31,8 +33,8 @@ def write_tables(tables: dict[str, DataFrame], root: str) -> None:
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard tables and return the long chart series."""
-    bars = _bars(spark, tables_dir)
-    tables = dashboard_tables(features_frame(spark, tables_dir), bars)
+    bars = fixed_bars(spark, tables_dir)
+    tables = dashboard_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars)
     root = layer_path(spark, tables_dir, "chart_series", "dashboard")
     write_tables(tables, root)
     return read_layer(spark, f"{root}/series")
@@ -51,9 +53,9 @@ def workbook_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFrame
 
 def summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all six workbook tables together and return the metric rows."""
-    bars = _bars(spark, tables_dir)
+    bars = fixed_bars(spark, tables_dir)
     root = layer_path(spark, tables_dir, "summary_tables", "workbook")
-    write_tables(workbook_tables(features_frame(spark, tables_dir), bars), root)
+    write_tables(workbook_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars), root)
     return read_layer(spark, f"{root}/metrics")
 
 
@@ -70,6 +72,6 @@ def write_reports(df: DataFrame, path: str) -> None:
 def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and store one text report per symbol; return the reports."""
     shared_dir(spark)
-    out = reports(_bars(spark, tables_dir)).checkpoint(eager=True)
+    out = reports(fixed_bars(spark, tables_dir)).checkpoint(eager=True)
     write_reports(out, layer_path(spark, tables_dir, "market_report", "reports"))
     return out
