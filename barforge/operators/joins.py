@@ -29,8 +29,18 @@ def fix_small(small: DataFrame) -> tuple[DataFrame, int]:
 
 def join_fixed(big: DataFrame, fixed: DataFrame, rows: int, on: Sequence[str] | str, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join with a table fixed by ``fix_small``: broadcast within the limit, shuffle beyond."""
-    return big.join(F.broadcast(fixed) if rows <= max_rows else fixed, on, how)
+    """Join with a table fixed by ``fix_small``: broadcast within the limit, shuffle beyond.
+
+    Keys compare null-safely, as grouping does: rows whose key is NULL meet
+    the small table's row for the NULL key. The result has ``big``'s
+    columns, then the small table's other columns.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    side = fixed.select(*[F.col(k).alias(f"_j{i}") for i, k in enumerate(keys)],
+                        *[c for c in fixed.columns if c not in keys])
+    side = F.broadcast(side) if rows <= max_rows else side
+    match = [big[k].eqNullSafe(side[f"_j{i}"]) for i, k in enumerate(keys)]
+    return big.join(side, match, how).drop(*[f"_j{i}" for i in range(len(keys))])
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",

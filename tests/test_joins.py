@@ -1,0 +1,19 @@
+"""Joins of rows with a small per-key table: NULL keys match, by broadcast or by shuffle."""
+
+import pytest
+
+from barforge.operators.joins import join_small
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_null_keys_match_like_groups(spark, max_rows):
+    big = spark.createDataFrame([("A", 1), ("A", 2), (None, 3), ("B", 4), ("Z", 5)], "k string, x int")
+    small = spark.createDataFrame([("A", 10.0), (None, 30.0), ("B", 40.0)], "k string, v double")
+    inner = join_small(big, small, ["k"], max_rows=max_rows)
+    assert inner.columns == ["k", "x", "v"]
+    assert sorted((tuple(r) for r in inner.collect()), key=str) == sorted(
+        [("A", 1, 10.0), ("A", 2, 10.0), (None, 3, 30.0), ("B", 4, 40.0)], key=str)
+    left = {r["x"]: r["v"] for r in join_small(big, small, "k", "left", max_rows=max_rows).collect()}
+    assert left == {1: 10.0, 2: 10.0, 3: 30.0, 4: 40.0, 5: None}
+    semi = join_small(big, small.select("k"), ["k"], "left_semi", max_rows=max_rows)
+    assert sorted(r["x"] for r in semi.collect()) == [1, 2, 3, 4]
