@@ -1,0 +1,154 @@
+"""Secrets in text: fixed patterns, and literals assigned to sensitive names.
+
+Three patterns find assignments to known names, cloud access keys and long hex
+strings. A lexer then reads source and configuration syntax as pairs of a name
+and a literal (``name = "x"``, ``name: x``, ``"name": "x"``, ``name => 'x'``),
+follows names that are assigned other names, and scores every literal by the
+most sensitive name it reaches and by how random it looks; literals inside a
+span of a fixed pattern add nothing and are left out.
+
+Spans are ``kind:start:end`` in code points, end exclusive. Defined results:
+null and empty texts have no spans; repeated rows each return a row; texts are
+scanned whole whatever their length.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                    re.IGNORECASE | re.ASCII)
+ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+HEX = re.compile(r"[0-9a-f]{24,}")
+KINDS = ("assign", "access", "hex", "literal")
+ASSIGN_VALUE_LENGTH, ACCESS_LENGTH = 6, 20
+
+# Parts of names that hold secrets, with the score each one gives its literal.
+SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 2, "secret": 3, "token": 2, "apikey": 3,
+             "privatekey": 3, "accesskey": 3, "credential": 2, "auth": 1, "signature": 1, "key": 1}
+_STEMS = ("pass", "pwd", "secret", "token", "key", "cred", "auth", "sign")
+_PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+                   r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""", re.ASCII)
+_NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z", re.ASCII)
+MIN_SCORE = 4.0
+
+Span = tuple[int, int, int]
+
+
+def _order(spans: list[Span]) -> list[Span]:
+    return sorted(spans, key=lambda s: (s[1], s[0], s[2]))
+
+
+def written(spans: list[Span]) -> str:
+    return ",".join(f"{KINDS[k]}:{start}:{end}" for k, start, end in spans)
+
+
+def pattern_spans(text: str, lowered: str) -> list[Span]:
+    found: list[Span] = []
+    if any(stem in lowered for stem in ("passw", "secret", "token", "api")):
+        found += [(0, m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_VALUE_LENGTH]
+    if "AKIA" in text:
+        found += [(1, m.start(), m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= ACCESS_LENGTH]
+    found += [(2, m.start(), m.end()) for m in HEX.finditer(text)]
+    return _order(found)
+
+
+def name_score(name: str) -> int:
+    plain = re.sub(r"[^a-z]", "", name.lower())
+    return max((weight for part, weight in SENSITIVE.items() if part in plain), default=0)
+
+
+def literal_score(value: str) -> float:
+    """Bits per character, with less for short literals and for plain words."""
+    if len(value) < 6 or re.search(r"\s", value):
+        return 0.0
+    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    return bits if re.search(r"[^A-Za-z]", value) else bits / 2
+
+
+def literal_spans(text: str) -> list[Span]:
+    """Literals whose own name, or a name they are passed on to, is sensitive."""
+    literals: dict[str, tuple[int, int, str]] = {}
+    found: dict[tuple[int, int], float] = {}
+    for m in _PAIR.finditer(text):
+        group = m.lastindex
+        name, value = m[1], m[group]
+        held = (m.start(group), m.end(group), value)
+        if group == 4 and _NAME.match(value) and value in literals:
+            held = literals[value]
+        literals[name] = held
+        weight = name_score(name)
+        if weight:
+            score = weight + literal_score(held[2]) if literal_score(held[2]) else 0.0
+            found[held[:2]] = max(score, found.get(held[:2], 0.0))
+    return [(3, start, end) for (start, end), score in found.items() if score >= MIN_SCORE]
+
+
+def secret_spans(text: str | None) -> tuple[list[Span], list[Span]]:
+    """The spans of the fixed patterns, and all spans, each in text order."""
+    if not text:
+        return [], []
+    lowered = text.lower()
+    base = pattern_spans(text, lowered)
+    if any(stem in lowered for stem in _STEMS) and ("=" in text or ":" in text):
+        more = [s for s in literal_spans(text) if not any(lo <= s[1] and s[2] <= hi for _, lo, hi in base)]
+        return base, _order(base + more)
+    return base, base
+
+
+def find_secrets(documents: DataFrame) -> DataFrame:
+    """Counts by pattern, a digest of the pattern spans and all spans, for every document."""
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch.column(1).to_pylist():
+                base, spans = secret_spans(text)
+                counts = Counter(k for k, _, _ in base)
+                rows.append((counts[0], counts[1], counts[2],
+                             hashlib.sha256(written(base).encode()).hexdigest(), written(spans)))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.int64()] * 3 + [pa.string()] * 2
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
+                ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+
+    return documents.select("doc_id", "text").mapInArrow(
+        scan, f"doc_id {id_type}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+
+
+def masked(text: str | None, mask: str = "[secret]") -> str | None:
+    """The text with every found secret replaced; overlapping spans become one mask."""
+    _, spans = secret_spans(text)
+    if not spans:
+        return text
+    parts, done = [], 0
+    start, end = spans[0][1:]
+    for _, lo, hi in [*spans[1:], (0, len(text) + 1, 0)]:
+        if lo <= end:
+            end = max(end, hi)
+            continue
+        parts += [text[done:start], mask]
+        done, start, end = end, lo, hi
+    return "".join([*parts, text[done:]])
+
+
+def mask_secrets(documents: DataFrame) -> DataFrame:
+    """The same documents and columns with secrets masked in ``text``."""
+    place = documents.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([masked(t) for t in batch.column(place).to_pylist()], batch.schema.field(place).type)
+            yield pa.RecordBatch.from_arrays(
+                [texts if i == place else c for i, c in enumerate(batch.columns)], schema=batch.schema)
+
+    return documents.mapInArrow(clean, documents.schema)
