@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import decontamination, packing, secrets, url_reputation
+from barforge.llm import decontamination, packing, page_templates, secrets, url_reputation
 from barforge.llm.tables import read_table
 
 # Rules on hosts and paths that come before learned reputation.
@@ -47,3 +47,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the share they hold."""
     return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"),
                                            read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_templates.extract_main_text(read_table(spark, tables_dir, "pages"))
