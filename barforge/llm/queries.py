@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import decontamination, packing, page_templates, secrets, url_reputation
+from barforge.llm import (decontamination, packing, page_templates, perplexity_rules, secrets,
+                          url_reputation)
 from barforge.llm.tables import read_table
 
 # Rules on hosts and paths that come before learned reputation.
@@ -52,3 +53,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_templates.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics and the keep-or-reject verdict of every document."""
+    return perplexity_rules.judge_quality(read_table(spark, tables_dir, "documents"))
