@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import (decontamination, packing, page_templates, perplexity_rules, secrets,
-                          url_reputation)
+from barforge.llm import (decontamination, packing, page_templates, perplexity_rules, quality_classifier,
+                          secrets, url_reputation)
 from barforge.llm.tables import read_table
 
 # Rules on hosts and paths that come before learned reputation.
@@ -58,3 +58,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics and the keep-or-reject verdict of every document."""
     return perplexity_rules.judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from labelled documents."""
+    return quality_classifier.score_quality(read_table(spark, tables_dir, "documents"),
+                                            read_table(spark, tables_dir, "labels"))
