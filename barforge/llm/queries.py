@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import (decontamination, packing, page_templates, perplexity_rules, quality_classifier,
-                          secrets, url_reputation)
+from barforge.llm import (decontamination, near_duplicates, packing, page_templates, perplexity_rules,
+                          quality_classifier, repeated_passages, secrets, url_reputation)
 from barforge.llm.tables import read_table
 
 # Rules on hosts and paths that come before learned reputation.
@@ -64,3 +64,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that each document is of good quality, learned from labelled documents."""
     return quality_classifier.score_quality(read_table(spark, tables_dir, "documents"),
                                             read_table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier: counts and a digest of the words left."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
