@@ -2,8 +2,9 @@
 
 1. Every document becomes the set of its five-word shingles. Equal sets are one node from here on.
 2. Shingles get one global order, the frequent ones last, from a counting sketch of fixed size. Two similar
-   sets share one of their first ``n - ceil(0.8 n) + 1`` shingles, so those shingles' inverted lists name
-   every candidate. Lists with one set are dropped, equal lists kept once.
+   sets share ``k`` of their first ``n - ceil(0.8 n) + k`` shingles. Inverted lists of the first shingles with
+   ``k = n / 10`` show which sets share that many with others of like size; only these sets go on. Of their
+   lists those for ``k = 1`` name every pair; equal lists and lists inside longer ones are left out.
 3. The sets of a list meet in blocks of bounded size (a long list becomes pairs of parts). A block is a
    T-occurrence search after DivideSkip: short inverted lists are merged, the long ones probed by binary
    search, and sets that reach the required overlap are linked. Sets already known to be connected are not
@@ -41,6 +42,11 @@ def required(n, percent: int = PERCENT):
     return (percent * n + 99) // 100
 
 
+def margin(n):
+    """Shared first shingles that two sets of ``n`` are asked for."""
+    return n // 10 + 1
+
+
 def frequency_levels(documents: DataFrame) -> np.ndarray:
     """How far each slot of hashed shingles exceeds a usual slot, in powers of two."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +94,7 @@ def shingled(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                     order = np.argsort(levels[(s & np.uint64(SLOTS - 1)).astype(np.int64)], kind="stable")
                     sizes.append(n)
                     ids.append(np.add.reduce(mix(s ^ np.uint64(n))))
-                    firsts.append(s[order[:n - required(n, percent) + 1]].tobytes())
+                    firsts.append(s[order[:n - required(n, percent) + margin(n)]].tobytes() if n else b"")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signed(np.array(ids, np.uint64))),
                  pa.array(firsts, pa.binary())], ["doc_id", "n_shingles", "set_id", "firsts"])
@@ -97,21 +103,28 @@ def shingled(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         read, f"doc_id {id_type}, n_shingles long, set_id long, firsts binary"), "shingled")
 
 
-def shared_lists(sets: DataFrame) -> DataFrame:
-    """Inverted lists of first shingles that name two sets or more: ``shingle``, ``set_id``, ``n_shingles``."""
-    schema = "shingle long, set_id long, n_shingles long"
+def shared_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Inverted lists that name every candidate pair: ``shingle``, ``set_id``, ``n_shingles``."""
+    schema = "shingle long, set_id long, n_shingles long, leading boolean"
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.frombuffer(f.as_buffer(), np.int64) for f in batch.column(2)]
             times = [len(p) for p in parts]
+            sizes = batch.column(1).to_numpy()
+            leading = [np.arange(t) <= n - required(n, percent) for t, n in zip(times, sizes.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64)),
-                 *(pa.array(np.repeat(batch.column(k).to_numpy(), times)) for k in (0, 1))],
-                ["shingle", "set_id", "n_shingles"])
+                [pa.array(np.concatenate(parts)), *(pa.array(np.repeat(batch.column(k).to_numpy(), times))
+                                                    for k in (0, 1)), pa.array(np.concatenate(leading))],
+                ["shingle", "set_id", "n_shingles", "leading"])
 
     rows = sets.select("set_id", "n_shingles", "firsts").mapInArrow(spread, schema)
-    return stored(with_repeated_key(rows, "shingle"), "lists")
+    lists = stored(with_repeated_key(rows, "shingle", "n_shingles", percent), "lists")
+    smallest = F.floor((F.col("n_shingles") * percent + 99) / 100)
+    able = (lists.groupBy("set_id", "n_shingles").agg(F.count("*").alias("shared"))
+            .where(F.col("shared") >= F.floor(smallest / 10) + 1).select("set_id"))
+    return stored(with_repeated_key(lists.where("leading").join(able, "set_id").select(lists.columns),
+                                    "shingle", "n_shingles", percent).drop("leading"), "lists")
 
 
 def divide_skip(query: int, sets: list[np.ndarray], index: tuple, percent: int) -> np.ndarray:
@@ -172,13 +185,22 @@ def block_links(sets: list[np.ndarray], percent: int = PERCENT, leaders: int = 4
     return links
 
 
+def uncovered(lists: DataFrame) -> DataFrame:
+    """The lists that no longer list replaces: one whose members all have the same longest list adds no pair."""
+    longest = lists.groupBy("set_id").agg(F.max(F.struct("c", "shingle"))["shingle"].alias("longest"))
+    compared = lists.join(longest, "set_id").groupBy("shingle").agg(
+        F.min("longest").alias("low"), F.max("longest").alias("high"))
+    return compared.where((F.col("low") != F.col("high")) | (F.col("low") == F.col("shingle"))).select("shingle")
+
+
 def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect all similar sets."""
-    lists = shared_lists(sets)
+    lists = shared_lists(sets, percent)
     described = lists.groupBy("shingle").agg(
         F.count("*").alias("c"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("members"),
         F.sum("n_shingles").alias("total"))
     chosen = described.groupBy("c", "members").agg(F.min("shingle").alias("shingle"), F.max("total").alias("total"))
+    chosen = uncovered(lists.join(chosen, "shingle")).join(chosen, "shingle")
     parts = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     part = F.pmod(F.xxhash64("set_id"), parts).cast("int")
     blocks = lists.join(chosen.select("shingle", "total"), "shingle").select(
@@ -201,7 +223,7 @@ def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT)
         links = np.array(block_links([np.frombuffer(s, np.uint64) for s in held], percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[once[links[:, 0]]], "b": ids[once[links[:, 1]]]})
 
-    contents = texts.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary")
+    contents = stored(texts.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary"), "contents")
     return blocks.join(contents, "set_id").groupBy("block").applyInArrow(search, "a long, b long")
 
 

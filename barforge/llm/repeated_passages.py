@@ -95,15 +95,31 @@ def stretches(documents: DataFrame) -> DataFrame:
                     ["anchor", "doc_id", "start", "words"])
 
     return held.select("doc_id", "text", "positions").mapInArrow(
-        read, f"anchor long, doc_id {id_type}, start int, words binary").distinct()
-
-
-def later_occurrences(words: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """(stretch, window start) of every window that an earlier stretch, or the same one before, holds too."""
-    codes = np.concatenate(words).astype(np.uint64)
+        read, f"anchor long, doc_id {id_type}, start int, words binary")
+
+
+def later_occurrences(stretches: list[tuple[object, bytes]]) -> Iterator[tuple[int, int]]:
+    """(stretch, window start) of every window that an earlier stretch, or the same one before, holds too.
+
+    Stretches are (place, words) in document order; those at one place come from repeated rows and are one.
+    A stretch equal to an earlier one repeats it whole; only different ones meet the automaton.
+    """
+    first_place: dict[bytes, object] = {}
+    different = []
+    for k, (place, held) in enumerate(stretches):
+        if held not in first_place:
+            first_place[held] = place
+            different.append((k, np.frombuffer(held, "<u4")))
+        elif first_place[held] != place:
+            yield from ((k, start) for start in range(len(held) // 4 - WINDOW + 1))
+    words = [w for _, w in different]
+    codes = np.concatenate(words)
     bounds = np.cumsum([0] + [len(w) for w in words])
-    keys = grams(codes, WINDOW)
-    starts = np.concatenate([np.arange(a, b - WINDOW + 1) for a, b in zip(bounds[:-1], bounds[1:])])
+    keys = grams(codes.astype(np.uint64), WINDOW)
+    fits = np.ones(len(codes), bool)
+    for k in range(1, WINDOW):
+        fits[bounds[1:] - k] = False
+    starts = np.flatnonzero(fits)
     _, first, counts = np.unique(keys[starts], return_index=True, return_counts=True)
     recurring = starts[first[counts > 1]]
     if not len(recurring):
@@ -112,12 +128,14 @@ def later_occurrences(words: list[np.ndarray]) -> Iterator[tuple[int, int]]:
     for number, start in enumerate(recurring.tolist()):
         automaton.add_word(tuple(codes[start:start + WINDOW].tolist()), number)
     automaton.make_automaton()
-    seen = bytearray(len(recurring))
-    for k, stretch in enumerate(words):
+    seen: list[object] = [None] * len(recurring)
+    for k, stretch in different:
         for end, number in automaton.iter(tuple(stretch.tolist())):
-            if seen[number]:
+            here = stretches[k][0], end
+            if seen[number] is None:
+                seen[number] = here
+            elif seen[number] != here:
                 yield k, end - WINDOW + 1
-            seen[number] = 1
 
 
 def removed_ranges(documents: DataFrame) -> DataFrame:
@@ -126,8 +144,9 @@ def removed_ranges(documents: DataFrame) -> DataFrame:
 
     def search(tables: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(tables)
-        words = [np.frombuffer(w, "<u4") for w in table["words"].to_pylist()]
-        found = np.array(list(later_occurrences(words)), np.int64).reshape(-1, 2)
+        places = zip(table["doc_id"].to_pylist(), table["start"].to_pylist())
+        found = np.array(sorted(later_occurrences(list(zip(places, table["words"].to_pylist())))), np.int64)
+        found = found.reshape(-1, 2)
         edge = np.flatnonzero(np.append(True, (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] != found[:-1, 1] + 1)))
         edge = edge[:len(found)]
         last = np.append(edge[1:], len(found))[:len(edge)] - 1

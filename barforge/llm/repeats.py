@@ -9,25 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+def with_repeated_key(rows: DataFrame, key: str, size: str | None = None, percent: int = 0) -> DataFrame:
     """The rows that share their non-null ``key`` with another row, in the order of the key.
 
-    A partition is read as a stream that remembers one row, so a frequent key needs no memory.
+    With ``size``, the other row must also be of like size: the smaller at least ``percent`` of the larger. A partition is read as a stream that remembers one row, so a frequent key needs no memory.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, previous = None, None  # the last row so far, and the key before it
+        held, joined = None, False  # the last row so far, and whether it belongs with the one before it
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             keys = table[key].to_numpy()
-            same = np.append(keys[1:] == keys[:-1], False)
-            before = np.append(previous is not None and keys[0] == previous, same[:-1])
-            yield from table.slice(0, len(table) - 1).filter(pa.array((same | before)[:-1])).to_batches()
-            if len(keys) > 1:
-                previous = keys[-2]
-            held = table.slice(len(table) - 1).combine_chunks().to_batches()[0]
-        if held is not None and previous == held.column(key)[0].as_py():
+            same = keys[1:] == keys[:-1]
+            if size:
+                sizes = table[size].to_numpy()
+                same &= 100 * sizes[:-1] >= percent * sizes[1:]
+            wanted = np.append(same, False) | np.append(joined, same)
+            yield from table.slice(0, len(table) - 1).filter(pa.array(wanted[:-1])).to_batches()
+            held, joined = table.slice(len(table) - 1).combine_chunks().to_batches()[0], bool(wanted[-1])
+        if held is not None and joined:
             yield held
 
-    return rows.where(rows[key].isNotNull()).repartition(key).sortWithinPartitions(key).mapInArrow(keep, rows.schema)
+    order = [key, size] if size else [key]
+    return rows.where(rows[key].isNotNull()).repartition(key).sortWithinPartitions(*order).mapInArrow(keep, rows.schema)

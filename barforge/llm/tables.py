@@ -11,9 +11,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result once and read it back, so later steps neither repeat nor depend on its lineage."""
+    """Write a result once and read it back, so later steps neither repeat nor depend on its lineage.
+
+    Once it is written nothing reads its shuffles again, so Spark deletes them at once.
+    """
     spark = df.sparkSession
     path = work_dir(spark, "llm", name, fresh=True)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
