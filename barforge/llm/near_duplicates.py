@@ -5,7 +5,8 @@
    sets share ``k`` of their first ``n - ceil(0.8 n) + k`` shingles. Inverted lists of the first shingles with
    ``k = n / 10`` show which sets share that many with others of like size; only these sets go on. Of their
    lists those for ``k = 1`` name every pair; equal lists and lists inside longer ones are left out.
-3. The sets of a list meet in blocks of bounded size (a long list becomes pairs of parts). A block is a
+3. The sets of a list meet in blocks of bounded size (a long list becomes pairs of parts); lists whose sets
+   are connected by then are left out. A block is a
    T-occurrence search after DivideSkip: short inverted lists are merged, the long ones probed by binary
    search, and sets that reach the required overlap are linked. Sets already known to be connected are not
    compared again, so a large group of near copies costs little more than its size.
@@ -193,28 +194,27 @@ def uncovered(lists: DataFrame) -> DataFrame:
     return compared.where((F.col("low") != F.col("high")) | (F.col("low") == F.col("shingle"))).select("shingle")
 
 
-def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links ``a``, ``b`` between set ids that connect all similar sets."""
-    lists = shared_lists(sets, percent)
-    described = lists.groupBy("shingle").agg(
-        F.count("*").alias("c"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("members"),
-        F.sum("n_shingles").alias("total"))
-    chosen = described.groupBy("c", "members").agg(F.min("shingle").alias("shingle"), F.max("total").alias("total"))
-    chosen = uncovered(lists.join(chosen, "shingle")).join(chosen, "shingle")
+def set_contents(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id`` and all shingles of each of ``sets``, read from the document that names it."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s.tobytes() for c in word_chunks(batch.column(1), lower=True) for s in shingle_sets(c)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["set_id", "shingles"])
+
+    texts = documents.select("doc_id", "text").join(sets.withColumnRenamed("doc_id", "named"),
+                                                    F.col("doc_id").eqNullSafe(F.col("named")))
+    return texts.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary")
+
+
+def linked(lists: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar sets of each list; long lists meet as pairs of parts."""
+    totals = lists.groupBy("shingle").agg(F.sum("n_shingles").alias("total"))
     parts = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     part = F.pmod(F.xxhash64("set_id"), parts).cast("int")
-    blocks = lists.join(chosen.select("shingle", "total"), "shingle").select(
+    blocks = lists.join(totals, "shingle").select(
         "shingle", "set_id", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
     blocks = blocks.select("set_id", F.struct("shingle", F.least("part", "other").alias("lo"),
                                               F.greatest("part", "other").alias("hi")).alias("block"))
-    blocks = stored(blocks, "blocks")
-    texts = (documents.select("doc_id", "text")
-             .join(sets.join(blocks.select("set_id").distinct(), "set_id").select("doc_id", "set_id"), "doc_id"))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for c in word_chunks(batch.column(1), lower=True) for s in shingle_sets(c)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["set_id", "shingles"])
 
     def search(table: pa.Table) -> pa.Table:
         ids = table["set_id"].to_numpy()
@@ -223,8 +223,30 @@ def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT)
         links = np.array(block_links([np.frombuffer(s, np.uint64) for s in held], percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[once[links[:, 0]]], "b": ids[once[links[:, 1]]]})
 
-    contents = stored(texts.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary"), "contents")
-    return blocks.join(contents, "set_id").groupBy("block").applyInArrow(search, "a long, b long")
+    return stored(blocks.join(contents, "set_id").groupBy("block").applyInArrow(search, "a long, b long"), "linked")
+
+
+def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links ``a``, ``b`` between set ids that connect all similar sets.
+
+    Each set first meets the others of its longest list. What that connects needs no further search, so only
+    lists that still hold several components follow.
+    """
+    lists = shared_lists(sets, percent)
+    contents = stored(set_contents(documents, sets.join(lists.select("set_id").distinct(), "set_id")
+                                   .select("doc_id", "set_id")), "contents")
+    lengths = lists.groupBy("shingle").agg(F.count("*").alias("c"))
+    longest = lists.join(lengths, "shingle").groupBy("set_id", "n_shingles").agg(
+        F.max(F.struct("c", "shingle"))["shingle"].alias("shingle"))
+    links = linked(longest, contents, percent)
+    rooted = lists.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+    root = F.coalesce("root", "set_id")
+    described = rooted.groupBy("shingle").agg(
+        F.count("*").alias("c"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("members"),
+        F.min(root).alias("low"), F.max(root).alias("high"))
+    chosen = (described.where("low != high").groupBy("c", "members").agg(F.min("shingle").alias("shingle")))
+    chosen = stored(lists.join(chosen, "shingle"), "chosen")
+    return links.unionAll(linked(chosen.join(uncovered(chosen), "shingle"), contents, percent))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:

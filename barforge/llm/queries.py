@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import (decontamination, near_duplicates, packing, page_templates, perplexity_rules,
-                          quality_classifier, repeated_passages, secrets, url_reputation)
+from barforge.llm import (decontamination, language_model, near_duplicates, packing, page_templates,
+                          perplexity_rules, quality_classifier, repeated_passages, secret_scan, url_reputation)
 from barforge.llm.tables import read_table
 
 # Rules on hosts and paths that come before learned reputation.
@@ -21,7 +21,7 @@ def tokenizer_file() -> str:
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document."""
-    return secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    return secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +74,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier: counts and a digest of the words left."""
     return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a unigram and a log-bilinear model."""
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"))
