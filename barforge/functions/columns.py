@@ -60,7 +60,7 @@ def parse_vendor_date(text: str | Column) -> Column:
     Accepts ``YYYY-MM-DD`` naming a real calendar day, optionally followed by
     `` 00:00:00``, after trimming surrounding white space.
     """
-    trimmed = F.trim(_col(text))
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     day = F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd")
     return F.when(trimmed.rlike(VENDOR_DATE_PATTERN), day.cast("timestamp_ntz"))
 

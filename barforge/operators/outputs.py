@@ -70,12 +70,12 @@ def summary_metric_rows(analysis: DataFrame, keys=("symbol",)) -> DataFrame:
 def _fixed(x: Column, places: int, scale: float = 1.0) -> Column:
     """Fixed-point text of ``x * scale``, rounded first; ``n/a`` when missing."""
     v = F.round(x * F.lit(scale), places)
-    return F.coalesce(F.format_string(f"%.{places}f", v), F.lit("n/a"))
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", v)).otherwise("n/a")
 
 
 def _signed(x: Column, places: int) -> Column:
     v = F.round(x, places)
-    return F.coalesce(F.format_string(f"%+.{places}f", v), F.lit("n/a"))
+    return F.when(v.isNotNull(), F.format_string(f"%+.{places}f", v)).otherwise("n/a")
 
 
 def _stamp(ts: Column) -> Column:
