@@ -5,9 +5,10 @@
    sets share ``k`` of their first ``n - ceil(0.8 n) + k`` shingles. Inverted lists of the first shingles with
    ``k = n / 10`` show which sets share that many with others of like size; only these sets go on. Of their
    lists those for ``k = 1`` name every pair; equal lists and lists inside longer ones are left out.
-3. The sets of a list meet in blocks of bounded size (a long list becomes pairs of parts); lists whose sets
-   are connected by then are left out. A block is a
-   T-occurrence search after DivideSkip: short inverted lists are merged, the long ones probed by binary
+3. The sets of a list meet in blocks of bounded size (a long list becomes pairs of parts), first those of each
+   set's longest list. Lists whose sets are connected by then are left out; in the others small bitmaps
+   of the sets meet first, and only sets that can still be similar to one of another component follow whole.
+   A block is a T-occurrence search after DivideSkip: short inverted lists are merged, the long ones probed by binary
    search, and sets that reach the required overlap are linked. Sets already known to be connected are not
    compared again, so a large group of near copies costs little more than its size.
 4. Links become components.
@@ -195,27 +196,78 @@ def uncovered(lists: DataFrame) -> DataFrame:
 
 
 def set_contents(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_id`` and all shingles of each of ``sets``, read from the document that names it."""
+    """``set_id``, all shingles and their parity bitmap for each of ``sets``, read from the document that names it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for c in word_chunks(batch.column(1), lower=True) for s in shingle_sets(c)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["set_id", "shingles"])
+            found = [s for c in word_chunks(batch.column(1), lower=True) for s in shingle_sets(c)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary()),
+                 pa.array([parity(s) for s in found], pa.binary())], ["set_id", "shingles", "parity"])
 
     texts = documents.select("doc_id", "text").join(sets.withColumnRenamed("doc_id", "named"),
                                                     F.col("doc_id").eqNullSafe(F.col("named")))
-    return texts.select("set_id", "text").mapInArrow(read, "set_id long, shingles binary")
+    return texts.select("set_id", "text").mapInArrow(
+        read, "set_id long, shingles binary, parity binary")
 
 
-def linked(lists: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the similar sets of each list; long lists meet as pairs of parts."""
+def in_blocks(lists: DataFrame) -> DataFrame:
+    """The rows of each list by ``block``: a list of bounded size is one block, a long one all pairs of its parts."""
     totals = lists.groupBy("shingle").agg(F.sum("n_shingles").alias("total"))
     parts = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     part = F.pmod(F.xxhash64("set_id"), parts).cast("int")
+    others = [c for c in lists.columns if c != "shingle"]
     blocks = lists.join(totals, "shingle").select(
-        "shingle", "set_id", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    blocks = blocks.select("set_id", F.struct("shingle", F.least("part", "other").alias("lo"),
-                                              F.greatest("part", "other").alias("hi")).alias("block"))
+        "shingle", *others, part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    return blocks.select(*others, F.xxhash64("shingle", F.least("part", "other"),
+                                             F.greatest("part", "other")).alias("block"))
+
+
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap of at least four bits a shingle; each bit tells whether an odd number of shingles fell on it."""
+    bits = 1 << max(6, (4 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
+
+def possible_partners(bitmaps: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can be similar to a set of another group.
+
+    Two parity bitmaps differ in at most as many bits as the sets have shingles of their own, so a pair with
+    more different bits than similar sets may have is ruled out. A longer bitmap is folded to the shorter one.
+    """
+    widths = np.array([len(b) for b in bitmaps])
+    stacks, place = {}, np.zeros(len(bitmaps), np.int64)
+    for width in np.unique(widths):
+        members = np.flatnonzero(widths == width)
+        stacks[width], place[members] = np.stack([bitmaps[k] for k in members]), np.arange(len(members))
+    found = np.zeros(len(bitmaps), bool)
+    for query, own in enumerate(bitmaps):
+        others = np.flatnonzero((groups != groups[query]) & (sizes <= sizes[query])
+                                & (100 * sizes >= percent * sizes[query]))
+        for width in np.unique(widths[others]):
+            some = others[widths[others] == width]
+            folded = own if width == len(own) else own[:width] ^ own[width:]
+            differing = np.bitwise_count(stacks[width][place[some]] ^ folded).sum(1, dtype=np.int64)
+            both = sizes[some] + sizes[query]
+            near = some[differing <= both - 2 * (-(-percent * both // (100 + percent)))]
+            found[near] = True
+            found[query] |= len(near) > 0
+    return found
+
+
+def promising(blocks: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``blocks`` whose set can be similar to one of another component in the same block."""
+    def compare(table: pa.Table) -> pa.Table:
+        bitmaps = [np.frombuffer(b.as_buffer(), "<u8") for chunk in table["parity"].chunks for b in chunk]
+        found = possible_partners(bitmaps, table["n_shingles"].to_numpy(), table["root"].to_numpy(), percent)
+        return table.select(["set_id", "block"]).filter(pa.array(found))
+
+    return stored(blocks.join(contents.select("set_id", "parity"), "set_id").groupBy("block")
+                  .applyInArrow(compare, "set_id long, block long"), "promising")
+
+
+def linked(blocks: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar sets of each block."""
     def search(table: pa.Table) -> pa.Table:
         ids = table["set_id"].to_numpy()
         _, once = np.unique(ids, return_index=True)
@@ -223,14 +275,15 @@ def linked(lists: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
         links = np.array(block_links([np.frombuffer(s, np.uint64) for s in held], percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[once[links[:, 0]]], "b": ids[once[links[:, 1]]]})
 
-    return stored(blocks.join(contents, "set_id").groupBy("block").applyInArrow(search, "a long, b long"), "linked")
+    return stored(blocks.select("set_id", "block").join(contents.select("set_id", "shingles"), "set_id").groupBy("block")
+                  .applyInArrow(search, "a long, b long"), "linked")
 
 
 def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect all similar sets.
 
     Each set first meets the others of its longest list. What that connects needs no further search, so only
-    lists that still hold several components follow.
+    lists that still hold several components follow, and of these only sets with a possible partner.
     """
     lists = shared_lists(sets, percent)
     contents = stored(set_contents(documents, sets.join(lists.select("set_id").distinct(), "set_id")
@@ -238,15 +291,16 @@ def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT)
     lengths = lists.groupBy("shingle").agg(F.count("*").alias("c"))
     longest = lists.join(lengths, "shingle").groupBy("set_id", "n_shingles").agg(
         F.max(F.struct("c", "shingle"))["shingle"].alias("shingle"))
-    links = linked(longest, contents, percent)
-    rooted = lists.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-    root = F.coalesce("root", "set_id")
+    links = linked(in_blocks(longest), contents, percent)
+    rooted = (lists.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+              .select("shingle", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root")))
     described = rooted.groupBy("shingle").agg(
         F.count("*").alias("c"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("members"),
-        F.min(root).alias("low"), F.max(root).alias("high"))
+        F.min("root").alias("low"), F.max("root").alias("high"))
     chosen = (described.where("low != high").groupBy("c", "members").agg(F.min("shingle").alias("shingle")))
-    chosen = stored(lists.join(chosen, "shingle"), "chosen")
-    return links.unionAll(linked(chosen.join(uncovered(chosen), "shingle"), contents, percent))
+    chosen = stored(rooted.join(chosen.drop("members"), "shingle"), "chosen")
+    rest = promising(in_blocks(chosen.join(uncovered(chosen), "shingle").drop("c")), contents, percent)
+    return links.unionAll(linked(rest, contents, percent))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
