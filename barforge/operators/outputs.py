@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.config import DEFAULTS, IndicatorSettings
-
 # Dashboard panels and the feature columns each one plots.
 CHART_PANELS = (
     ("candles", ("open", "high", "low", "close", "ema20", "ema50", "ema200")),
@@ -67,73 +65,57 @@ def summary_metric_rows(analysis: DataFrame, keys=("symbol",)) -> DataFrame:
             .unionByName(metric_rows(analysis, "market_stats", MARKET_METRICS, keys)))
 
 
-def _fixed(x: Column, places: int, scale: float = 1.0) -> Column:
-    """Fixed-point text of ``x * scale``, rounded first; ``n/a`` when missing."""
-    v = F.round(x * F.lit(scale), places)
-    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", v)).otherwise("n/a")
+def _number(x: Column, places: int = 2, sign: bool = False, unit: str = "") -> Column:
+    """Rounded text of a number with its unit; ``n/a`` when missing."""
+    v = F.round(x, places)
+    return F.when(v.isNotNull(), F.format_string(f"%{'+' if sign else ''},.{places}f{unit.replace('%', '%%')}", v)
+                  ).otherwise("n/a")
 
 
-def _signed(x: Column, places: int) -> Column:
-    v = F.round(x, places)
-    return F.when(v.isNotNull(), F.format_string(f"%+.{places}f", v)).otherwise("n/a")
+def _percent(share: Column, places: int = 2, sign: bool = True) -> Column:
+    return _number(share * F.lit(100.0), places, sign, "%")
 
 
-def _stamp(ts: Column) -> Column:
-    return F.coalesce(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("n/a"))
+def _day(ts: Column) -> Column:
+    return F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit("n/a"))
 
 
-def market_report(summary: DataFrame, title: str = "Market report",
-                  generated: str = "", s: IndicatorSettings = DEFAULTS) -> DataFrame:
-    """One plain-text report per symbol.
+def market_report(summary: DataFrame, generated: str) -> DataFrame:
+    """One plain-text report per symbol, from the rows of ``report_summary``.
 
-    ``summary`` has one row per symbol with the statistics of
-    ``full_analysis``, the trend (``pct_change``, ``trend``), coverage
-    (``first_ts``, ``last_ts``, ``bar_count``, ``latest_close``), annualised
-    volatility and the strongest and weakest months. Title and generation
-    time are parameters so that a report is reproducible.
+    The first line says how the symbol did. Below it, the last close is placed
+    within the range of all closes, usual days are set against the extreme
+    ones, and every calendar month is listed with its mean daily return.
+    ``generated`` is the time to print.
     """
-    rule = F.lit("-" * 64)
-    trend_text = F.concat(F.coalesce(F.col("trend"), F.lit("n/a")), F.lit(" ("),
-                          _signed(F.col("pct_change"), 2), F.lit("% from first to last close)"))
-    lines = [
-        rule, F.concat(F.lit(f"{title} - "), F.col("symbol")), rule,
-        F.lit(f"Generated: {generated}"),
-        F.concat(F.lit("Covers: "), _stamp(F.col("first_ts")), F.lit(" to "), _stamp(F.col("last_ts"))),
-        F.concat(F.lit("Bars: "), F.col("bar_count").cast("string")),
-        F.lit(""),
-        F.lit("[Trend]"),
-        F.concat(F.lit("Direction: "), trend_text),
-        F.concat(F.lit("Last close: "), _fixed(F.col("latest_close"), 2)),
-        F.lit(""),
-        F.lit("[Volatility]"),
-        F.concat(F.lit("Std. dev. of bar returns: "), _fixed(F.col("std_dev"), 3, 100.0), F.lit("%")),
-        F.concat(F.lit("Annualised volatility: "), _fixed(F.col("annualized_volatility_pct"), 2),
-                 F.lit("%")),
-        F.concat(F.lit("Mean high-low range: "), _fixed(F.col("average_daily_range"), 2)),
-        F.lit(""),
-        F.lit("[Seasonality]"),
-        F.concat(F.lit("Best calendar month: "), F.coalesce(F.col("strongest_month"), F.lit("n/a")),
-                 F.lit(" ("), _fixed(F.col("strongest_avg_return"), 3, 100.0), F.lit("%)")),
-        F.concat(F.lit("Worst calendar month: "), F.coalesce(F.col("weakest_month"), F.lit("n/a")),
-                 F.lit(" ("), _fixed(F.col("weakest_avg_return"), 3, 100.0), F.lit("%)")),
-        F.lit(""),
-        F.lit("[Largest moves]"),
-        F.concat(F.lit("Biggest one-bar rise: "), _fixed(F.col("largest_gain_pct"), 2, 100.0),
-                 F.lit("% on "), _stamp(F.col("largest_gain_date"))),
-        F.concat(F.lit("Biggest one-bar fall: "), _fixed(F.col("largest_loss_pct"), 2, 100.0),
-                 F.lit("% on "), _stamp(F.col("largest_loss_date"))),
+    c = F.col
+    span = c("highest_close") - c("lowest_close")
+    height = F.when(span > 0, (c("latest_close") - c("lowest_close")) / span)
+    below = F.when(c("highest_close") > 0, 1 - c("latest_close") / c("highest_close"))
+    tail = (F.when(c("skewness") < 0, "falls reach further than rises")
+            .when(c("skewness") > 0, "rises reach further than falls").otherwise("rises and falls reach equally far"))
+    month = F.transform("months", lambda m: F.concat(
+        F.lit("  "), F.rpad(m["month_name"], 10, " "), F.lpad(_percent(m["avg_return"], 3), 9, " ")))
+    text = F.concat_ws(
+        "\n",
+        F.concat(F.coalesce("symbol", F.lit("n/a")), F.lit(": "), F.coalesce("trend", F.lit("no trend")), F.lit(", "),
+                 _number(c("pct_change"), 2, True, "%"), F.lit(" in "), c("bar_count").cast("string"), F.lit(" bars")),
+        F.concat(_day(c("first_ts")), F.lit(" to "), _day(c("last_ts")), F.lit(f"; written {generated}")),
         F.lit(""),
-        F.lit("[Price range]"),
-        F.concat(F.lit("Top close: "), _fixed(F.col("highest_close"), 2)),
-        F.concat(F.lit("Bottom close: "), _fixed(F.col("lowest_close"), 2)),
+        F.concat(F.lit("Price now    "), _number(c("latest_close")), F.lit(", "), _percent(below, 1, False),
+                 F.lit(" under its highest close")),
+        F.concat(F.lit("Price range  "), _number(c("lowest_close")), F.lit(" .. "), _number(c("highest_close")),
+                 F.lit("; now at "), _percent(height, 0, False), F.lit(" of it")),
+        F.concat(F.lit("Usual day    "), _percent(c("median_return"), 3), F.lit(" (mean "),
+                 _percent(c("mean_return"), 3), F.lit("), give or take "), _percent(c("std_dev"), 2, False),
+                 F.lit("; "), _number(c("average_daily_range")), F.lit(" between high and low")),
+        F.concat(F.lit("Usual year   give or take "), _number(c("annualized_volatility_pct"), 1, False, "%")),
+        F.concat(F.lit("Extremes     "), _percent(c("largest_loss_pct")), F.lit(" on "), _day(c("largest_loss_date")),
+                 F.lit(", "), _percent(c("largest_gain_pct")), F.lit(" on "), _day(c("largest_gain_date"))),
+        F.when(c("skewness").isNotNull(), F.concat(
+            F.lit("Shape        "), tail, F.lit(" (skewness "), _number(c("skewness")), F.lit(", excess kurtosis "),
+            _number(c("kurtosis")), F.lit(")"))),
         F.lit(""),
-        F.lit("[Return distribution]"),
-        F.concat(F.lit("Mean bar return: "), _fixed(F.col("mean_return"), 4, 100.0), F.lit("%")),
-        F.concat(F.lit("Median bar return: "), _fixed(F.col("median_return"), 4, 100.0), F.lit("%")),
-        F.concat(F.lit("Skewness: "), _fixed(F.col("skewness"), 3)),
-        F.concat(F.lit("Kurtosis: "), _fixed(F.col("kurtosis"), 3)),
-        rule,
-        F.lit("Descriptive statistics only; not investment advice."),
-        rule,
-    ]
-    return summary.select("symbol", F.concat_ws("\n", *lines).alias("report"))
+        F.lit("Mean daily return by calendar month"),
+        F.array_join(month, "\n"))
+    return summary.select("symbol", text.alias("report"))

@@ -1,23 +1,23 @@
 """Per-series statistics of returns and prices.
 
 Every statistic is a grouped aggregate over ``symbol`` (and a calendar key),
-so Spark combines partial results before the shuffle and a hot symbol does
-not land whole in one task. Exact medians and quartiles come from
-``exact_quantiles``, which never buffers a whole symbol either. They skip NULL returns, which are the first bar
-of each series and bars after a zero close.
+so Spark combines partial results before the shuffle. Exact medians and
+quartiles are part of the same aggregate and hold one number per distinct
+value of a series; a bar series is bounded by its time span over the bar
+interval, however many symbols there are. For values without such a bound, as
+single trades, use ``approx_quantiles``. Statistics skip NULL returns, which
+are the first bar of each series and bars after a zero close.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.config import DEFAULTS, IndicatorSettings
 from barforge.functions.columns import month_name_of, safe_div, weekday_index, weekday_name_of
-from barforge.operators.joins import join_small
-from barforge.operators.quantiles import exact_quantiles
 from barforge.operators.windows import with_daily_return
 
 R = "daily_return"
@@ -32,13 +32,10 @@ RETURN_STAT_COLUMNS = ("mean_return", "median_return", "max_return", "min_return
 
 
 def return_stat_aggs() -> list[Column]:
-    """Mean, extremes, sample dispersion and population shape of returns.
-
-    The exact median is not an aggregate here: ``with_median`` adds it
-    without holding a symbol's returns in one buffer.
-    """
+    """Mean, exact median, extremes, sample dispersion and population shape of returns."""
     return [
         F.avg(_r()).alias("mean_return"),
+        F.percentile(_r(), F.lit(0.5)).alias("median_return"),
         F.max(_r()).alias("max_return"),
         F.min(_r()).alias("min_return"),
         F.stddev_samp(_r()).alias("std_dev"),
@@ -66,18 +63,8 @@ def market_stat_aggs() -> list[Column]:
     ]
 
 
-def with_median(stats: DataFrame, returns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the exact ``median_return`` to per-key statistics, in its column position."""
-    med = exact_quantiles(returns, R, (0.5,), ("median_return",), keys)
-    out = stats.join(med, list(keys), "left")
-    cols = [c for c in stats.columns]
-    cols.insert(cols.index("mean_return") + 1, "median_return")
-    return out.select(*cols)
-
-
 def return_stats(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    r = with_daily_return(bars, keys)
-    return with_median(r.groupBy(*keys).agg(*return_stat_aggs()), r, keys)
+    return with_daily_return(bars, keys).groupBy(*keys).agg(*return_stat_aggs())
 
 
 def market_stats(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -85,9 +72,8 @@ def market_stats(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFram
 
 
 def full_analysis(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Return and market statistics in one aggregate pass, plus the exact median."""
-    r = with_daily_return(bars, keys)
-    return with_median(r.groupBy(*keys).agg(*return_stat_aggs(), *market_stat_aggs()), r, keys)
+    """Return and market statistics in one aggregate pass."""
+    return with_daily_return(bars, keys).groupBy(*keys).agg(*return_stat_aggs(), *market_stat_aggs())
 
 
 def returns_by_year(bars: DataFrame, keys=("symbol",)) -> DataFrame:
@@ -212,10 +198,10 @@ def column_profile(bars: DataFrame, columns: Sequence[str] = ("open", "high", "l
     groups = [*keys, "column"]
     g = long.groupBy(*groups).agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    q = exact_quantiles(long, "v", (0.25, 0.5, 0.75), ("q25", "q50", "q75"), groups)
-    return g.join(q, groups, "left").select(*keys, "column", "n", "mean", "std", "min", "q25", "q50", "q75",
-                                            "max")
+        F.min("v").alias("min"), F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.max("v").alias("max"))
+    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+    return g.select(*keys, "column", "n", "mean", "std", "min", *quartiles, "max")
 
 
 def return_histogram(bars: DataFrame, bins: int = DEFAULTS.histogram_bins, keys=("symbol",)) -> DataFrame:
@@ -224,22 +210,20 @@ def return_histogram(bars: DataFrame, bins: int = DEFAULTS.histogram_bins, keys=
     The maximum falls in the last bin; when min equals max every value is in
     bin 1. Empty bins are listed with count 0.
     """
-    p = (with_daily_return(bars, keys).where(_r().isNotNull())
-         .select(*keys, (_r() * F.lit(100.0)).alias("p")))
-    bounds = p.groupBy(*keys).agg(F.min("p").alias("lo"), F.max("p").alias("hi"))
+    series = Window.partitionBy(*keys)
+    p = (with_daily_return(bars, keys).select(*keys, (_r() * F.lit(100.0)).alias("p"))
+         .withColumns({"lo": F.min("p").over(series), "hi": F.max("p").over(series)}).where(F.col("p").isNotNull()))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col("p") - F.col("lo")) / width).cast("int") + 1
-    binned = join_small(p, bounds, list(keys)).select(
-        *keys, F.when(F.col("hi") == F.col("lo"), F.lit(1))
-                .otherwise(F.least(raw_bin, F.lit(bins))).alias("bin"))
-    counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
-    spine = bounds.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    return (spine.join(counts, [*keys, "bin"], "left")
+    number = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    counts = p.groupBy(*keys, "lo", "hi", number.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    filled = counts.groupBy(*keys, "lo", "hi").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+    return (filled.select(*keys, "lo", "hi", "counts", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
             .select(*keys, "bin",
-                    (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_low"),
-                    (F.col("lo") + F.col("bin") * w).alias("bin_high"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+                    (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
+                    (F.col("lo") + F.col("bin") * width).alias("bin_high"),
+                    F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0)).cast("long").alias("count")))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
@@ -264,8 +248,8 @@ def report_summary(bars: DataFrame, s: IndicatorSettings = DEFAULTS, keys=("symb
     """Everything the text report needs, one row per symbol.
 
     One aggregate pass computes the return and market statistics, coverage,
-    trend and volatility; the month ranking comes from a second, per-month
-    aggregate joined on the symbol (both sides are one row per symbol).
+    trend and volatility; the mean returns of the calendar months come from a
+    second aggregate joined on the symbol (both sides are one row per symbol).
     """
     r = with_daily_return(bars, keys)
     sd = F.stddev_samp(_r())
@@ -277,6 +261,8 @@ def report_summary(bars: DataFrame, s: IndicatorSettings = DEFAULTS, keys=("symb
         (sd * F.lit(float(s.periods_per_year) ** 0.5 * 100.0)).alias("annualized_volatility_pct"))
     pct = safe_div(F.col("latest_close") - F.col("first_close"), F.col("first_close")) * F.lit(100.0)
     g = g.withColumn("pct_change", pct).withColumn("trend", trend_label(pct, s.trend_threshold_pct))
-    g = with_median(g, r, keys)
-    months = best_worst_month(returns_by_month(bars, keys), keys)
-    return g.join(months, list(keys), "left")
+    months = returns_by_month(bars, keys).groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct("month", "month_name", "avg_return"))).alias("months")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], "months")
+    same = [g[k].eqNullSafe(months[f"_{k}"]) for k in keys]
+    return g.join(months, same, "left").drop(*[f"_{k}" for k in keys])

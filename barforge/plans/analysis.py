@@ -9,7 +9,7 @@ from barforge.operators import stats as S
 from barforge.operators import universe as U
 from barforge.operators.windows import with_daily_return
 from barforge.plans.indicators import _bars
-from barforge.plans.layers import layer_path, read_layer, write_layer
+from barforge.plans.layers import read_layer, run_path, write_layer
 from barforge.session import shared_dir
 from barforge.sources.tables import read_instruments
 
@@ -41,7 +41,7 @@ def full_analysis_frames(spark: SparkSession, tables_dir: str) -> dict[str, Data
 
 def full_analysis(spark, tables_dir):
     """Store the per-symbol statistics with their seasonality rows; return the statistics."""
-    root = layer_path(spark, tables_dir, "full_analysis", "analysis")
+    root = run_path(spark, tables_dir, "full_analysis", "analysis")
     for name, df in full_analysis_frames(spark, tables_dir).items():
         write_layer(df, f"{root}/{name}", sort_by=("symbol",))
     return read_layer(spark, f"{root}/summary")

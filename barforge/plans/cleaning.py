@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barforge.operators import cleaning as C
 from barforge.operators import history as H
 from barforge.operators.universe import download_audit as audit_downloads
-from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, symbol_bucket, write_buckets,
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, run_path, symbol_bucket, write_buckets,
                                    write_layer)
 from barforge.session import shared_dir
 from barforge.schema import CLEAN_BARS, RAW_BARS
@@ -33,7 +33,7 @@ def ingest_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     Fails naming the missing columns when the bar files lack a required one.
     """
     rows = vendor_rows(read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir))
-    path = layer_path(spark, tables_dir, "ingest_vendor_bars", "raw")
+    path = run_path(spark, tables_dir, "ingest_vendor_bars", "raw")
     write_layer(rows, path, sort_by=("fetch_id", "seq"), partition_key="fetch_id")
     return read_layer(spark, path)
 
@@ -58,7 +58,7 @@ def clean_bars_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean each symbol's latest download and store the clean layer."""
-    path = layer_path(spark, tables_dir, "clean_bars", "clean")
+    path = run_path(spark, tables_dir, "clean_bars", "clean")
     write_layer(clean_bars_frame(spark, tables_dir), path)
     return read_layer(spark, path)
 
@@ -86,7 +86,7 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every rejected raw row with its reason in the quarantine table."""
-    path = layer_path(spark, tables_dir, "quarantine_bad_bars", "quarantine")
+    path = run_path(spark, tables_dir, "quarantine_bad_bars", "quarantine")
     write_layer(C.quarantine(read_raw_bars(spark, tables_dir)), path, sort_by=("fetch_id", "seq"))
     return read_layer(spark, path)
 

@@ -1,9 +1,11 @@
 """Where jobs store their layers, and how they write and read them.
 
-Layers are Parquet folders below the shared checkpoint folder. Each job owns
-its folders, so one job's rewrite never pulls files from under another's
-result. Writes replace the previous layer; a layer that a job also reads in
-the same plan is checkpointed first, which cuts the read from the write.
+Layers are Parquet folders below the shared checkpoint folder. A job that
+computes a whole layer writes it to a new folder each time, so results of
+earlier runs stay readable until their folders are removed. Layers that are
+kept up to date in place (the bar history and the refreshed features) have one
+folder; one that a job also reads in the same plan is checkpointed first,
+which cuts the read from the write.
 """
 
 from __future__ import annotations
@@ -25,9 +27,15 @@ def tables_tag(tables_dir: str) -> str:
 
 
 def layer_path(spark: SparkSession, tables_dir: str, job: str, layer: str) -> str:
+    """The one folder of a layer that is updated in place."""
     return work_dir(spark, "jobs", tables_tag(tables_dir), job, layer)
 
 
+def run_path(spark: SparkSession, tables_dir: str, job: str, layer: str) -> str:
+    """A new folder for a layer that this run writes whole."""
+    return work_dir(spark, "jobs", tables_tag(tables_dir), job, layer, fresh=True)
+
+
 def write_layer(df: DataFrame, path: str, sort_by: tuple[str, ...] = ("symbol", "ts"),
                 partition_key: str | None = None) -> None:
     """Replace the layer at ``path`` with rows sorted by ``sort_by`` within each file.

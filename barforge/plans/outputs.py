@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barforge.config import DEFAULTS
@@ -10,7 +12,7 @@ from barforge.operators import outputs as O
 from barforge.operators import stats as S
 from barforge.operators.rows import latest_rows
 from barforge.plans.analysis import fixed_bars
-from barforge.plans.layers import layer_path, read_layer, write_layer
+from barforge.plans.layers import read_layer, run_path, write_layer
 from barforge.schema import BAR_COLUMNS
 from barforge.session import shared_dir
 
@@ -35,7 +37,7 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard tables and return the long chart series."""
     bars = fixed_bars(spark, tables_dir)
     tables = dashboard_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars)
-    root = layer_path(spark, tables_dir, "chart_series", "dashboard")
+    root = run_path(spark, tables_dir, "chart_series", "dashboard")
     write_tables(tables, root)
     return read_layer(spark, f"{root}/series")
 
@@ -54,13 +56,15 @@ def workbook_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFrame
 def summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all six workbook tables together and return the metric rows."""
     bars = fixed_bars(spark, tables_dir)
-    root = layer_path(spark, tables_dir, "summary_tables", "workbook")
+    root = run_path(spark, tables_dir, "summary_tables", "workbook")
     write_tables(workbook_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars), root)
     return read_layer(spark, f"{root}/metrics")
 
 
 def reports(bars: DataFrame, generated: str = "") -> DataFrame:
-    return O.market_report(S.report_summary(bars), generated=generated)
+    """The text report of every symbol; ``generated`` is the time to print, now unless given."""
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M UTC")
+    return O.market_report(S.report_summary(bars), generated or now)
 
 
 def write_reports(df: DataFrame, path: str) -> None:
@@ -73,5 +77,5 @@ def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and store one text report per symbol; return the reports."""
     shared_dir(spark)
     out = reports(fixed_bars(spark, tables_dir)).checkpoint(eager=True)
-    write_reports(out, layer_path(spark, tables_dir, "market_report", "reports"))
+    write_reports(out, run_path(spark, tables_dir, "market_report", "reports"))
     return out

@@ -16,7 +16,7 @@ from barforge.operators import history as H
 from barforge.operators import indicators as I
 from barforge.operators import stats as S
 from barforge.plans.cleaning import merge_into_history, vendor_rows
-from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, replace_layer, symbol_bucket,
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, replace_layer, run_path, symbol_bucket,
                                    write_buckets, write_layer)
 from barforge.session import shared_dir
 from barforge.plans.outputs import dashboard_tables, reports, write_reports, write_tables
@@ -109,7 +109,7 @@ def _run(spark: SparkSession, load, root: str, restart: bool, generated: str,
 
 def daily_market_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full job into this tables folder's pipeline folder."""
-    return run_daily(spark, tables_dir, layer_path(spark, tables_dir, "daily_market_run", "run"))
+    return run_daily(spark, tables_dir, run_path(spark, tables_dir, "daily_market_run", "run"))
 
 
 FEATURE_BUCKETS = 64

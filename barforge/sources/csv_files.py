@@ -2,7 +2,8 @@
 
 A vendor bar file has a header row naming at least ``Date, Open, High, Low,
 Close, Volume`` (``Adj Close`` and ``Symbol`` are optional), one bar per
-line, in the order the vendor sent them. ``read_bar_csv`` turns a folder or
+line, in the order the vendor sent them. Each file's own header says where its
+columns stand. ``read_bar_csv`` turns a folder or
 glob of such files into rows of the raw bar table, so every cleaning,
 indicator and report job runs on them unchanged:
 
@@ -25,14 +26,11 @@ table as headed CSV, for tools that read CSV rather than Parquet.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.operators.joins import join_small
-from barforge.schema import require_columns
+from barforge.session import work_dir
 
 # Header names of a vendor bar file and the raw-table columns they fill.
 VENDOR_COLUMNS = {
@@ -47,6 +45,8 @@ VENDOR_COLUMNS = {
 # Header names a vendor bar file must carry.
 REQUIRED_VENDOR_COLUMNS = ("Date", "Open", "High", "Low", "Close", "Volume")
 SYMBOL_HEADER = "Symbol"
+# Columns read of a line; a vendor bar file has fewer.
+MOST_COLUMNS = 64
 NUMERIC_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 
 
@@ -56,54 +56,58 @@ def _file_stem(path: F.Column) -> F.Column:
     return F.url_decode(F.regexp_replace(name, r"\.[^.]*$", ""))
 
 
-def with_file_position(df: DataFrame, name: str = "seq", metadata: Sequence[str] = ()) -> DataFrame:
-    """Add each row's 1-based line position within its source file, and ``_file``.
-
-    ``metadata`` names further file fields (such as ``file_modification_time``)
-    to keep, as ``_<field>`` columns.
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line below its file's header: ``line``, ``seq``, ``header`` (the column names), ``file``, ``changed_at``.
 
-    ``df`` must come straight from a file scan. Rows of one split are read in
-    order and carry increasing ids inside their task, so the position is the
-    rows of earlier splits of the same file plus the place within the split.
-    The per-split table has one row per split (file bytes over the split
-    size) and is joined back through a size-checked broadcast.
+    Lines of one split are read in order and carry increasing ids inside
+    their task, so a line's position is the lines of earlier splits of its
+    file plus its place within the split. Raises ``ValueError`` naming a file
+    that lacks required columns.
     """
-    src = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                    *[F.col(f"_metadata.{m}").alias(f"_{m}") for m in metadata],
-                    F.col("_metadata.file_block_start").alias("_split"),
-                    F.monotonically_increasing_id().alias("_id"))
-    splits = src.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_split", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    placed = join_small(src, offsets, ["_file", "_split"])
-    return placed.withColumn(name, F.col("_before") + F.col("_id") - F.col("_first") + 1).drop(
-        "_split", "_id", "_first", "_before")
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("changed_at"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("id"))
+    splits = lines.groupBy("file", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.min_by("line", "id").alias("top"))
+    in_file = Window.partitionBy("file").orderBy("split")
+    names = F.split(F.regexp_replace(F.first("top").over(in_file), '["\ufeff]', ""), ",")
+    # Stored, so that Spark knows its size and can choose the join below by it.
+    stored = work_dir(spark, "csv-splits", fresh=True)
+    splits.select(
+        "file", "split", "first", F.transform(names, lambda name: F.trim(name)).alias("header"),
+        F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+    ).write.mode("overwrite").parquet(stored)
+    splits = spark.read.parquet(stored)
+    missing = F.array_except(F.array(*[F.lit(c) for c in REQUIRED_VENDOR_COLUMNS]), "header")
+    bad = splits.where(F.size(missing) > 0).select("file", F.array_join(missing, ", ").alias("missing")).first()
+    if bad:
+        raise ValueError(f"missing columns in {bad['file']}: {bad['missing']}")
+    return (lines.join(splits, ["file", "split"])
+            .withColumn("seq", F.col("before") + F.col("id") - F.col("first"))
+            .where((F.col("seq") > 0) & (F.trim("line") != "")).drop("split", "id", "first", "before"))
 
 
 def _vendor_rows(spark: SparkSession, path: str, symbol: str | None) -> DataFrame:
     """Raw bar rows plus ``requested_at``, the file's modification time."""
-    # Every field is read as text: no inference pass over the data, and a
-    # malformed number becomes NULL instead of failing the file.
-    text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    require_columns(text, REQUIRED_VENDOR_COLUMNS)
-    rows = with_file_position(text, metadata=("file_modification_time",))
+    rows = file_lines(spark, path)
+    fields = F.from_csv("line", ", ".join(f"c{i} string" for i in range(MOST_COLUMNS)))
+    rows = rows.withColumn("fields", fields).withColumn("fields", F.array(*[f"fields.c{i}" for i in range(MOST_COLUMNS)]))
+
+    def field(name: str) -> F.Column:
+        """The text under a header name; NULL where the file has no such column."""
+        place = F.array_position("header", name)
+        return F.when(place > 0, F.try_element_at("fields", place.cast("int")))
+
     if symbol is not None:
         sym = F.lit(symbol)
-    elif SYMBOL_HEADER in text.columns:
-        sym = F.col(SYMBOL_HEADER)
     else:
-        sym = _file_stem(F.col("_file"))
-    cols = {raw: (F.col(f"`{header}`") if header in text.columns else F.lit(None))
-            for header, raw in VENDOR_COLUMNS.items()}
-    rows = rows.withColumn("_symbol", sym.cast("string"))
-    return rows.select(
-        F.xxhash64("_file", "_symbol").alias("fetch_id"),
-        F.col("seq"),
-        F.col("_symbol").alias("symbol"),
-        cols["bar_date"].cast("string").alias("bar_date"),
-        *[F.trim(cols[c].cast("string")).try_cast(T.DoubleType()).alias(c) for c in NUMERIC_COLUMNS],
-        F.col("_file_modification_time").alias("requested_at"))
+        sym = F.when(F.array_contains("header", SYMBOL_HEADER), field(SYMBOL_HEADER)).otherwise(_file_stem(F.col("file")))
+    cols = {raw: field(header) for header, raw in VENDOR_COLUMNS.items()}
+    return rows.withColumn("symbol", sym).select(
+        F.xxhash64("file", "symbol").alias("fetch_id"), "seq", "symbol", cols["bar_date"].alias("bar_date"),
+        *[F.trim(cols[c]).try_cast(T.DoubleType()).alias(c) for c in NUMERIC_COLUMNS],
+        F.col("changed_at").alias("requested_at"))
 
 
 def read_bar_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
@@ -111,8 +115,8 @@ def read_bar_csv(spark: SparkSession, path: str, symbol: str | None = None) -> D
 
     The symbol is ``symbol`` when given, else the file's ``Symbol`` column,
     else the file name without extension (``GC=F.csv`` holds ``GC=F``).
-    Raises ``ValueError`` naming the missing headers when a required one is
-    absent; a path that matches no file fails as Spark's reader does.
+    Raises ``ValueError`` naming the file and the missing headers when a required
+    one is absent; a path that matches no file fails as Spark's reader does.
     Columns: the raw bar table's, with ``seq`` a long.
     """
     return _vendor_rows(spark, path, symbol).drop("requested_at")

@@ -101,3 +101,21 @@ def test_clean_bar_files_takes_each_symbols_newest_file(spark, tmp_path, fmt):
     out = clean_bar_files(spark, str(tmp_path / "in" / "*"), str(tmp_path / "out"), fmt=fmt)
     got = sorted((r["symbol"], r["ts"].day, r["open"], r["close"], r["volume"]) for r in out.collect())
     assert got == [("GOLD", 2, 5.0, 5.0, 9.0), ("GOLD", 3, 5.0, 5.0, 0.0), ("OIL", 5, 3.0, 3.0, 1.0)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_file(str(tmp_path), "A.csv", ["2024-01-01,1,4,0.5,2,10"])
+    write_file(str(tmp_path), "B.csv", ['"2024-01-01","2","4","0.5","1","10","9"'],
+               header='"Date","Close","High","Low","Open","Volume","Adj Close"\r\n')
+    rows = {r["symbol"]: r for r in read_bar_csv(spark, str(tmp_path)).collect()}
+    for r in rows.values():
+        assert (r["bar_date"], r["open"], r["high"], r["low"], r["close"], r["volume"]) == (
+            "2024-01-01", 1.0, 4.0, 0.5, 2.0, 10.0)
+    assert (rows["A"]["adj_close"], rows["B"]["adj_close"]) == (None, 9.0)
+
+
+def test_a_file_without_a_required_column_is_named(spark, tmp_path):
+    write_file(str(tmp_path), "good.csv", ["2024-01-01,1,4,0.5,2,10"])
+    write_file(str(tmp_path), "short.csv", ["2024-01-01,1,4,0.5,2"], header="Date,Open,High,Low,Close\n")
+    with pytest.raises(ValueError, match="short.csv: Volume"):
+        read_bar_csv(spark, str(tmp_path))
