@@ -17,7 +17,7 @@ The result is exact: no link is lost, and no list is cut.
 
 Defined results: null, empty and wordless texts have no shingles and are alone; texts with fewer than five words
 are one shingle, their whole word sequence; rows with a null id take part and have the smallest id of the others
-in their component; repeated rows each return a row.
+in their component; different texts that share an id, or have none, are told apart; repeated rows each return a row.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from barforge.llm.components import connected_components
 from barforge.llm.repeats import with_repeated_key
-from barforge.llm.tables import stored
+from barforge.llm.tables import row_key, stored
 from barforge.llm.words import mix, shingle_sets, signed, word_chunks
 
 PERCENT = 80
@@ -82,7 +82,7 @@ def frequency_levels(documents: DataFrame) -> np.ndarray:
 
 
 def shingled(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and the first shingles in the global order, for every document."""
+    """``doc_id``, ``row_key``, ``n_shingles``, ``set_id`` and the first shingles in the global order, for every document."""
     shared = documents.sparkSession.sparkContext.broadcast(frequency_levels(documents))
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
@@ -90,7 +90,7 @@ def shingled(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         levels = shared.value
         for batch in batches:
             sizes, ids, firsts = [], [], []
-            for chunk in word_chunks(batch.column(1), lower=True):
+            for chunk in word_chunks(batch.column(2), lower=True):
                 for s in shingle_sets(chunk):
                     n = len(s)
                     order = np.argsort(levels[(s & np.uint64(SLOTS - 1)).astype(np.int64)], kind="stable")
@@ -98,11 +98,11 @@ def shingled(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                     ids.append(np.add.reduce(mix(s ^ np.uint64(n))))
                     firsts.append(s[order[:n - required(n, percent) + margin(n)]].tobytes() if n else b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signed(np.array(ids, np.uint64))),
-                 pa.array(firsts, pa.binary())], ["doc_id", "n_shingles", "set_id", "firsts"])
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(signed(np.array(ids, np.uint64))),
+                 pa.array(firsts, pa.binary())], ["doc_id", "row_key", "n_shingles", "set_id", "firsts"])
 
-    return stored(documents.select("doc_id", "text").mapInArrow(
-        read, f"doc_id {id_type}, n_shingles long, set_id long, firsts binary"), "shingled")
+    return stored(documents.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text").mapInArrow(
+        read, f"doc_id {id_type}, row_key long, n_shingles long, set_id long, firsts binary"), "shingled")
 
 
 def shared_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -196,7 +196,10 @@ def uncovered(lists: DataFrame) -> DataFrame:
 
 
 def set_contents(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """``set_id``, all shingles and their parity bitmap for each of ``sets``, read from the document that names it."""
+    """``set_id``, all shingles and their parity bitmap for each of ``sets``, read from the row whose key it has.
+
+    Repeated rows have one key, so they become one before they are joined.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s for c in word_chunks(batch.column(1), lower=True) for s in shingle_sets(c)]
@@ -204,9 +207,8 @@ def set_contents(documents: DataFrame, sets: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary()),
                  pa.array([parity(s) for s in found], pa.binary())], ["set_id", "shingles", "parity"])
 
-    texts = documents.select("doc_id", "text").join(sets.withColumnRenamed("doc_id", "named"),
-                                                    F.col("doc_id").eqNullSafe(F.col("named")))
-    return texts.select("set_id", "text").mapInArrow(
+    texts = documents.select(row_key("doc_id", "text").alias("row_key"), "text").dropDuplicates(["row_key"])
+    return texts.join(sets, "row_key").select("set_id", "text").mapInArrow(
         read, "set_id long, shingles binary, parity binary")
 
 
@@ -287,7 +289,7 @@ def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT)
     """
     lists = shared_lists(sets, percent)
     contents = stored(set_contents(documents, sets.join(lists.select("set_id").distinct(), "set_id")
-                                   .select("doc_id", "set_id")), "contents")
+                                   .select("row_key", "set_id")), "contents")
     lengths = lists.groupBy("shingle").agg(F.count("*").alias("c"))
     longest = lists.join(lengths, "shingle").groupBy("set_id", "n_shingles").agg(
         F.max(F.struct("c", "shingle"))["shingle"].alias("shingle"))
@@ -303,18 +305,26 @@ def similar_sets(documents: DataFrame, sets: DataFrame, percent: int = PERCENT)
     return links.unionAll(linked(rest, contents, percent))
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every document."""
+def near_duplicate_rows(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The groups with the ``row_key`` of every document and ``first_key``, that of the one row that stands for its group."""
     documents = documents.select("doc_id", "text")
     nodes = shingled(documents, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "firsts"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "firsts"))
     sets = stored(nodes.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(first.alias("first"))
-                  .select("set_id", "n_shingles", "first.doc_id", "first.firsts"), "sets")
+                  .select("set_id", "n_shingles", "first.doc_id", "first.row_key", "first.firsts"), "sets")
     roots = connected_components(similar_sets(documents, sets, percent))
     rooted = sets.join(roots, sets["set_id"] == roots["node"], "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("set_id", "component_id")
+        "set_id", "doc_id", "row_key", F.coalesce("root", "set_id").alias("root"))
+    smallest = rooted.groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    named = rooted.join(smallest, "root").select(
+        "set_id", F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("first_key"))
+    grouped = F.col("n_shingles") > 0
     return nodes.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(grouped, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "row_key", F.when(grouped, F.col("first_key")).otherwise(F.col("row_key")).alias("first_key"))
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every document."""
+    return near_duplicate_rows(documents, percent).select("doc_id", "n_shingles", "component_id")

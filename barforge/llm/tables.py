@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barforge.session import work_dir
 
@@ -11,6 +12,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def row_key(*columns: str) -> Column:
+    """A 64-bit key of a row's values: never null, and equal only for rows that are equal in all ``columns``."""
+    return F.xxhash64(*(F.col(c).isNull() for c in columns), *columns)
+
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
