@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.tables import row_key
 from barforge.llm.words import grams, word_chunks
 
 SEED_WORDS = 5
@@ -138,6 +139,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: fl
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """The documents that hold no benchmark item; rows without an id are kept unless their text leaks."""
-    leaked = benchmark_leaks(documents, benchmark, min_coverage).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    """The documents that hold no benchmark item; a row is kept unless its own text leaks, whatever rows share its id."""
+    key = row_key("doc_id", "text")
+    leaks = benchmark_leaks(documents.select(key.alias("doc_id"), "text"), benchmark, min_coverage)
+    leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
+    return documents.join(leaked, key == F.col("leaked"), "left_anti")
