@@ -2,7 +2,8 @@
 
 Three patterns find assignments to known names, cloud access keys and long hex
 strings. A lexer then reads source and configuration syntax as pairs of a name
-and a literal (``name = "x"``, ``name: x``, ``"name": "x"``, ``name => 'x'``),
+and a literal (``name = "x"``, ``name: x``, ``"name": "x"``, ``name => 'x'``,
+``name: type = "x"``),
 follows names that are assigned other names, and scores every literal by the
 most sensitive name it reaches and by how random it looks; literals inside a
 span of a fixed pattern add nothing and are left out.
@@ -34,7 +35,12 @@ ASSIGN_VALUE_LENGTH, ACCESS_LENGTH = 6, 20
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 2, "secret": 3, "token": 2, "apikey": 3,
              "privatekey": 3, "accesskey": 3, "credential": 2, "auth": 1, "signature": 1, "key": 1}
 _STEMS = ("pass", "pwd", "secret", "token", "key", "cred", "auth", "sign")
-_PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+# A declared type: a name, its parameters in brackets, and further types after "|".
+_TYPE_NAME = (r"""&?(?:'\w+[ \t]+)?(?:(?:mut|dyn|readonly)[ \t]+)?[A-Za-z_][\w.]*+(?:::\w++)*+"""
+              r"""(?:<[^="\n(){};]{0,80}>|\[[^="\n(){};]{0,80}\])?[?!]?""")
+_TYPE = rf"{_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME}){{0,8}}"
+_PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?[ \t]*"""
+                   rf"""(?:[?!]?:[ \t]*{_TYPE}[ \t]*=(?![=>])|:=|=>|=(?!=)|:(?![:/]))[ \t]*"""
                    r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""", re.ASCII)
 _NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z", re.ASCII)
 MIN_SCORE = 4.0
