@@ -29,24 +29,27 @@ HEADER_WORDS = frozenset("banner header masthead".split())
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags: its container's path, and whether an article or page chrome holds it."""
+    """Text between two block-level tags: its container's path, and whether page chrome holds it.
+
+    ``article`` is the path of the outermost ``article`` or ``main`` element around it, or empty.
+    """
 
     path: str
     text: str
-    article: bool
+    article: str
     chrome: bool
 
 
 class _Element(NamedTuple):
     tag: str
     path: str
-    article: bool
+    article: str
     chrome: bool
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     label, chrome = tag, parent.chrome or tag in CHROME_TAGS
-    article = parent.article or tag in ("article", "main")
+    article = parent.article or (f"{parent.path}/{tag}" if tag in ("article", "main") else "")
     words: set[str] = set()
     if "=" in attributes:
         for kind, *values in _NAMES.findall(attributes):
@@ -68,7 +71,7 @@ def read_page(html: str | None) -> tuple[list[str], list[Block]]:
     decoded; raw-text elements and comments are left out. Tags left open are
     closed by the end of what holds them.
     """
-    root = _Element("", "", False, False)
+    root = _Element("", "", "", False)
     stack, tags, blocks, text = [root], [], [], []
 
     def finish(holder: _Element) -> None:

@@ -1,17 +1,18 @@
 """Main text of web pages by deducing each host's page template.
 
-Tokens are block-level tags, told apart by their path, and blocks of text
-outside articles. Tokens of a host that occur equally often on every page, that
-is, with equal occurrence vectors, form an equivalence class. Vectors are
-compared by a sum of per-page hashes, so the pages of a host are never brought
-together. Classes that are large and cover most pages are valid; as tokens carry
+Tokens are block-level tags and blocks of text, told apart by their path. Tokens
+of a host that occur equally often on every page, that is, with equal occurrence
+vectors, form an equivalence class. Vectors are compared by a sum of per-page
+hashes, so the pages of a host are never brought together. Classes that are large and cover most pages are valid; as tokens carry
 their paths, valid classes nest into one template. What lies between template
-tokens are slots, and the slot with the most running text holds the article.
+tokens are slots, and the slot with the most text that is not template is the
+host's main slot.
 
-A page's text is what its ``article`` or ``main`` elements hold or, without
-them, what lies in the host's main slot; menus, headers, footers, sidebars,
-notices, adverts, forms, scripts, styles and comments never count, and neither
-does text of the template itself.
+A page's text is what its best slot holds without the text of the template. The
+slot with the most text is the best; text in the host's main slot, and text that
+the page marks as ``article`` or ``main``, counts ``HINT`` times. Such an element
+is one slot with all its sections. Menus, headers, footers, sidebars, notices,
+adverts, forms, scripts, styles and comments never count.
 
 Defined results: null, empty and textless pages return an empty text; a page
 that is the only one of its host is judged by its own slots; repeated rows each
@@ -29,84 +30,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.llm.page_markup import Block, read_page
+from barforge.llm.tables import stored
 from barforge.llm.url_reputation import url_host
 
-MIN_PAGES, MIN_SHARE, MIN_CLASS = 3, 0.5, 4
-TAG, TEXT, SLOT = 0, 1, 2
+MIN_PAGES, MIN_SHARE, MIN_CLASS, HINT = 3, 0.5, 4, 3
+TAG, TEXT = 0, 1
 
 
 def _code(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\x00".join(parts)) - (1 << 63)
 
 
-def page_tokens(html: str | None) -> list[tuple[int, int, int]]:
-    """(kind, token, count) of a page; for a slot the count is its length in characters."""
-    tags, blocks = read_page(html)
-    found = [(TAG, _code(path), n) for path, n in Counter(tags).items()]
-    texts, slots = Counter(), Counter()
-    for block in blocks:
-        if not block.article:
-            texts[block.path, block.text] += 1
-            if not block.chrome:
-                slots[slot_of(block)] += len(block.text)
-    found += [(TEXT, _code(*key), n) for key, n in texts.items()]
-    return found + [(SLOT, _code(path), n) for path, n in slots.items()]
+def slot_of(block: Block) -> str:
+    """The article around a block, or the element around its own element: the paragraphs of one text share it."""
+    return block.article or block.path.rpartition("/")[0]
 
 
-def slot_of(block: Block) -> str:
-    """The element around a block's own element: the paragraphs of one article share it."""
-    return block.path.rpartition("/")[0]
+def weight(block: Block) -> int:
+    return len(block.text) * (HINT if block.article else 1)
+
+
+def page_tokens(html: str | None) -> list[tuple[int, int, int, int | None, int]]:
+    """(kind, token, count, slot, weight) of a page; tags and page chrome belong to no slot."""
+    tags, blocks = read_page(html)
+    found = [(TAG, _code(path), n, None, 0) for path, n in Counter(tags).items()]
+    texts = defaultdict(list)
+    for block in blocks:
+        texts[block.path, block.text].append(block)
+    for key, same in texts.items():
+        own = [b for b in same if not b.chrome]
+        found.append((TEXT, _code(*key), len(same), _code(slot_of(own[0])) if own else None, sum(map(weight, own))))
+    return found
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """One row for each host: the text tokens of its template and its main slot.
 
-    Both lists are bounded by the size of one page, as template tokens occur on most pages of a host.
+    The list is bounded by the size of one page, as template tokens occur on most pages of a host.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, pages, kinds, tokens, counts = [], [], [], [], []
-            for host, page, html in zip(*(c.to_pylist() for c in batch.columns)):
-                found = page_tokens(html)
-                hosts += [host] * len(found)
-                pages += [page] * len(found)
-                for target, values in zip((kinds, tokens, counts), zip(*found)):
-                    target += values
+            rows = [(host, page, *token) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
+                    for token in page_tokens(html)]
+            kinds = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(kinds, pa.int32()),
-                 pa.array(tokens, pa.int64()), pa.array(counts, pa.int64())],
-                ["host", "page", "kind", "token", "n"])
+                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * len(kinds), kinds)],
+                ["host", "page", "kind", "token", "n", "slot", "weight"])
 
     tokens = pages.select("host", F.xxhash64("url", "page_id").alias("page"), "html").mapInArrow(
-        read, "host string, page long, kind int, token long, n long")
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(20,0)"))
+        read, "host string, page long, kind int, token long, n long, slot long, weight long")
     counted = tokens.groupBy("host", "kind", "token").agg(
-        F.count("*").alias("pages"), F.when(F.col("kind") != SLOT, vector).alias("vector"), F.sum("n").alias("n"))
+        F.count("*").alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"),
+        F.min("slot").alias("slot"), F.sum("weight").alias("weight"))
+    common = F.col("pages") >= MIN_PAGES  # the others are not template and only add to their slot
+    counted = stored(counted.groupBy("host", "slot", *(F.when(common, F.col(c)).alias(c) for c in ("kind", "token", "vector")))
+                     .agg(F.max("pages").alias("pages"), F.sum("weight").alias("weight")), "host-tokens")
     of_host = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    frequent = counted.join(of_host, "host").where(
-        (F.col("kind") == SLOT) | (F.col("pages") >= F.greatest(F.lit(MIN_PAGES), MIN_SHARE * F.col("host_pages"))))
-    classes = frequent.groupBy("host", "vector").agg(
-        F.count("*").alias("size"), F.collect_list(F.when(F.col("kind") == TEXT, F.col("token"))).alias("texts"),
-        F.max(F.when(F.col("kind") == SLOT, F.struct("n", "token"))).alias("slot"))
-    valid = F.col("vector").isNotNull() & (F.col("size") >= MIN_CLASS)
-    return classes.groupBy("host").agg(
-        F.flatten(F.collect_list(F.when(valid, F.col("texts")))).alias("template_texts"),
-        F.max("slot")["token"].alias("main_slot"))
+    classes = (counted.join(of_host, "host")
+               .where(F.col("token").isNotNull() & (F.col("pages") >= MIN_SHARE * F.col("host_pages")))
+               .groupBy("host", "vector").agg(
+                   F.count("*").alias("size"),
+                   F.collect_list(F.when(F.col("kind") == TEXT, F.struct("token", "slot", "weight"))).alias("texts"))
+               .where(F.col("size") >= MIN_CLASS))
+    template = classes.select("host", F.inline("texts"))
+    slots = (counted.select("host", "slot", "weight")
+             .unionAll(template.select("host", "slot", -F.col("weight"))).where(F.col("slot").isNotNull())
+             .groupBy("host", "slot").agg(F.sum("weight").alias("weight"))
+             .groupBy("host").agg(F.max(F.struct("weight", "slot"))["slot"].alias("main_slot")))
+    texts = template.groupBy("host").agg(F.collect_list("token").alias("template_texts"))
+    return slots.join(texts, "host", "full")
 
 
 def main_text(html: str | None, template_texts: set[int], main_slot: int | None) -> str:
     _, blocks = read_page(html)
-    blocks = [b for b in blocks if not b.chrome]
-    if any(b.article for b in blocks):
-        return "\n".join(b.text for b in blocks if b.article)
-    slots = defaultdict(int)
+    blocks = [b for b in blocks if not b.chrome and _code(b.path, b.text) not in template_texts]
+    slots = Counter()
     for b in blocks:
-        slots[slot_of(b)] += len(b.text)
+        slots[slot_of(b)] += weight(b)
     if not slots:
         return ""
-    home = next((s for s in slots if _code(s) == main_slot), max(slots, key=slots.get))
-    return "\n".join(b.text for b in blocks
-                     if (b.path == home or b.path.startswith(f"{home}/")) and _code(b.path, b.text) not in template_texts)
+    home = max(slots, key=lambda s: slots[s] * (HINT if _code(s) == main_slot else 1))
+    return "\n".join(b.text for b in blocks if slot_of(b) == home or f"{b.path}/".startswith(f"{home}/"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
