@@ -3,7 +3,9 @@
 Tokens are block-level tags and blocks of text, told apart by their path. Tokens
 of a host that occur equally often on every page, that is, with equal occurrence
 vectors, form an equivalence class. Vectors are compared by a sum of per-page
-hashes, so the pages of a host are never brought together. Classes that are large and cover most pages are valid; as tokens carry
+hashes, so the pages of a host are never brought together. Pages with the same
+content count once, and a valid class holds tags too: text alone also repeats
+where pages copy an article. Classes that are large and cover most pages are valid; as tokens carry
 their paths, valid classes nest into one template. What lies between template
 tokens are slots, and the slot with the most text that is not template is the
 host's main slot.
@@ -24,6 +26,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -34,7 +37,8 @@ from barforge.llm.tables import stored
 from barforge.llm.url_reputation import url_host
 
 MIN_PAGES, MIN_SHARE, MIN_CLASS, HINT = 3, 0.5, 4, 3
-TAG, TEXT = 0, 1
+TAG, TEXT, PAGE = 0, 1, 2
+NO_SLOT = 0
 
 
 def _code(*parts: str) -> int:
@@ -50,17 +54,21 @@ def weight(block: Block) -> int:
     return len(block.text) * (HINT if block.article else 1)
 
 
-def page_tokens(html: str | None) -> list[tuple[int, int, int, int | None, int]]:
-    """(kind, token, count, slot, weight) of a page; tags and page chrome belong to no slot."""
+def page_tokens(html: str | None) -> tuple[int, list[tuple[int, int, int, int, int]]]:
+    """A code of the page's content, and its tokens as (kind, token, count, slot, weight).
+
+    Tags and page chrome belong to no slot. One token stands for the page itself.
+    """
     tags, blocks = read_page(html)
-    found = [(TAG, _code(path), n, None, 0) for path, n in Counter(tags).items()]
+    found = [(PAGE, 0, 1, NO_SLOT, 0)]
+    found += [(TAG, _code(path), n, NO_SLOT, 0) for path, n in Counter(tags).items()]
     texts = defaultdict(list)
     for block in blocks:
         texts[block.path, block.text].append(block)
     for key, same in texts.items():
         own = [b for b in same if not b.chrome]
-        found.append((TEXT, _code(*key), len(same), _code(slot_of(own[0])) if own else None, sum(map(weight, own))))
-    return found
+        found.append((TEXT, _code(*key), len(same), _code(slot_of(own[0])) if own else NO_SLOT, sum(map(weight, own))))
+    return _code(*(b.text for b in blocks if not b.chrome)), found
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -70,31 +78,41 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host, page, *token) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
-                    for token in page_tokens(html)]
-            kinds = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+            found = [page_tokens(html) for html in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([content for content, _ in found], pa.int64()),
+                 pa.array([np.array(tokens, np.int64).T.tobytes() for _, tokens in found], pa.binary())],
+                ["host", "page", "tokens"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held = [np.frombuffer(t.as_buffer(), np.int64).reshape(5, -1) for t in batch.column(2)]
+            times = np.repeat(np.arange(len(held)), [t.shape[1] for t in held])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * len(kinds), kinds)],
+                [*(batch.column(k).take(pa.array(times)) for k in (0, 1)), *map(pa.array, np.concatenate(held, 1))],
                 ["host", "page", "kind", "token", "n", "slot", "weight"])
 
-    tokens = pages.select("host", F.xxhash64("url", "page_id").alias("page"), "html").mapInArrow(
-        read, "host string, page long, kind int, token long, n long, slot long, weight long")
+    contents = pages.select("host", "html").mapInArrow(read, "host string, page long, tokens binary")
+    tokens = contents.groupBy("host", "page").agg(F.min("tokens").alias("tokens")).mapInArrow(
+        spread, "host string, page long, kind long, token long, n long, slot long, weight long")
     counted = tokens.groupBy("host", "kind", "token").agg(
         F.count("*").alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"),
         F.min("slot").alias("slot"), F.sum("weight").alias("weight"))
     common = F.col("pages") >= MIN_PAGES  # the others are not template and only add to their slot
     counted = stored(counted.groupBy("host", "slot", *(F.when(common, F.col(c)).alias(c) for c in ("kind", "token", "vector")))
                      .agg(F.max("pages").alias("pages"), F.sum("weight").alias("weight")), "host-tokens")
-    of_host = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    of_host = counted.where(F.col("kind") == PAGE).select("host", F.col("pages").alias("host_pages"))
     classes = (counted.join(of_host, "host")
-               .where(F.col("token").isNotNull() & (F.col("pages") >= MIN_SHARE * F.col("host_pages")))
+               .where(F.col("kind").isin(TAG, TEXT) & (F.col("pages") >= MIN_SHARE * F.col("host_pages")))
                .groupBy("host", "vector").agg(
-                   F.count("*").alias("size"),
+                   F.count("*").alias("size"), F.min("kind").alias("kind"),
                    F.collect_list(F.when(F.col("kind") == TEXT, F.struct("token", "slot", "weight"))).alias("texts"))
-               .where(F.col("size") >= MIN_CLASS))
+               .where((F.col("size") >= MIN_CLASS) & (F.col("kind") == TAG)))
     template = classes.select("host", F.inline("texts"))
     slots = (counted.select("host", "slot", "weight")
-             .unionAll(template.select("host", "slot", -F.col("weight"))).where(F.col("slot").isNotNull())
+             .unionAll(template.select("host", "slot", -F.col("weight"))).where(F.col("slot") != NO_SLOT)
              .groupBy("host", "slot").agg(F.sum("weight").alias("weight"))
              .groupBy("host").agg(F.max(F.struct("weight", "slot"))["slot"].alias("main_slot")))
     texts = template.groupBy("host").agg(F.collect_list("token").alias("template_texts"))
