@@ -26,6 +26,9 @@ CHROME_WORDS = frozenset(
     "notices popup promo promoted promotion related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget widgets".split())
 HEADER_WORDS = frozenset("banner header masthead".split())
+# Words that name a part of the page but not what it holds: "comments-area" is all chrome, "related-work" is not.
+PART_WORDS = frozenset("area bar block box button buttons container link links list post posts section wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Block(NamedTuple):
@@ -47,18 +50,29 @@ class _Element(NamedTuple):
     chrome: bool
 
 
+def _names_chrome(name: str) -> bool:
+    """Whether all of a class or role names page chrome, not just one of its words."""
+    words = {w.lower() for w in _WORDS.findall(name)}
+    return not words.isdisjoint(CHROME_WORDS) and words <= CHROME_WORDS | PART_WORDS
+
+
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     label, chrome = tag, parent.chrome or tag in CHROME_TAGS
     article = parent.article or (f"{parent.path}/{tag}" if tag in ("article", "main") else "")
     words: set[str] = set()
+    named = False
     if "=" in attributes:
         for kind, *values in _NAMES.findall(attributes):
             value = "".join(values)
-            if kind.lower() != "id":
+            is_id = kind.lower() == "id"
+            if not is_id:
                 label += "." + re.sub(r"\d+", "0", value)
-            words.update(w.lower() for w in _WORDS.findall(value))
+            if article:  # ids and classes in an article often repeat words of its titles
+                named = named or not is_id and any(map(_names_chrome, value.split()))
+            elif not (is_id and tag in HEADINGS):
+                words.update(w.lower() for w in _WORDS.findall(value))
     if tag not in ("html", "body", "main"):
-        chrome = chrome or not words.isdisjoint(CHROME_WORDS)
+        chrome = chrome or named or not words.isdisjoint(CHROME_WORDS)
         if not parent.article and tag != "article":
             chrome = chrome or tag == "header" or not words.isdisjoint(HEADER_WORDS)
     return _Element(tag, f"{parent.path}/{label}", article, chrome)
