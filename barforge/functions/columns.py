@@ -65,6 +65,44 @@ def parse_vendor_date(text: str | Column) -> Column:
     return F.when(trimmed.rlike(VENDOR_DATE_PATTERN), day.cast("timestamp_ntz"))
 
 
+def date_text(text: str | Column, date_format: str | Column) -> Column:
+    """A date in any numeric form as ``YYYY-MM-DD`` text, or NULL where it does not fit the form.
+
+    In ``date_format`` YYYY, MM and DD stand for zero-padded digits and all other
+    characters for themselves; NULL means ``YYYY-MM-DD``. It may be a column, so that every
+    row is read in its own form; a plain string is the form itself. White space around the date is ignored.
+    """
+    form = F.coalesce(F.lit(date_format) if isinstance(date_format, str) else date_format, F.lit("YYYY-MM-DD"))
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    year, month, day = (F.substring(trimmed, F.instr(form, part), F.lit(len(part))) for part in ("YYYY", "MM", "DD"))
+    expected = F.replace(F.replace(F.replace(form, F.lit("YYYY"), year), F.lit("MM"), month), F.lit("DD"), day)
+    found = F.concat_ws("-", year, month, day)
+    real = found.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(found, "yyyy-MM-dd").isNotNull()
+    return F.when(real & (trimmed == expected), found)
+
+
+def number(text: str | Column) -> Column:
+    """The decimal number that a text holds, or NULL; white space around it is ignored."""
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), trimmed.try_cast("double"))
+
+
+# Seconds of a unit, and where its count begins: 1970-01-05 was a Monday.
+UNIT_SECONDS = {"hour": (3600, 0), "day": (86_400, 0), "week": (604_800, 4 * 86_400)}
+
+
+def utc_start(time: str | Column, unit: str) -> Column:
+    """Start of the UTC hour, day or week that holds a timestamp, whatever the session's time zone."""
+    width, origin = UNIT_SECONDS[unit]
+    seconds = F.unix_seconds(_col(time))
+    return F.timestamp_seconds(seconds - F.pmod(seconds - F.lit(origin), F.lit(width)))
+
+
+def utc_date(time: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date((F.unix_seconds(utc_start(time, "day")) / UNIT_SECONDS["day"][0]).cast("int"))
+
+
 def month_name(ts: str | Column) -> Column:
     """Full English month name of a timestamp."""
     return month_name_of(F.month(_col(ts)))

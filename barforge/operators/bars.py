@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bar interval name -> date_trunc unit. Weeks start on Monday.
+from barforge.functions.columns import utc_start
+
+# Bar interval name -> unit. Weeks start on Monday.
 INTERVAL_UNITS = {"1h": "hour", "1d": "day", "1wk": "week"}
 
 
@@ -49,7 +51,7 @@ def tick_bars(trades: DataFrame, unit: str = "hour", keys: Sequence[str] = ("sym
 
     Ties in time are broken by the trade id. Missing sizes count as 0.
     """
-    bucket = F.date_trunc(unit, F.col(time)).alias("bucket_start")
+    bucket = utc_start(time, unit).alias("bucket_start")
     vol = F.sum(F.coalesce(F.col(size), F.lit(0))).cast("long")
     return (trades.groupBy(*keys, bucket)
             .agg(*ohlc_aggs(price, [time, trade_key], vol, "trades")))
@@ -66,7 +68,7 @@ def multi_interval_tick_bars(ticks: DataFrame, intervals: Sequence[str] = ("1h",
     """
     hourly = tick_bars(dedup_trades(ticks), "hour", keys)
     buckets = F.array(*[F.struct(F.lit(name).alias("interval"),
-                                 F.date_trunc(INTERVAL_UNITS[name], F.col("bucket_start")).alias("bucket"))
+                                 utc_start("bucket_start", INTERVAL_UNITS[name]).alias("bucket"))
                         for name in intervals])
     spread = hourly.select(*keys, F.col("bucket_start").alias("hour"), "open", "high", "low", "close",
                            "volume", "trades", F.inline(buckets))
@@ -78,13 +80,35 @@ def multi_interval_tick_bars(ticks: DataFrame, intervals: Sequence[str] = ("1h",
 
 def weekly_bars(daily: DataFrame, keys: Sequence[str] = ("symbol",), time: str = "ts") -> DataFrame:
     """Monday-to-Sunday bars from daily bars; ``week_start`` is that Monday at midnight."""
-    week = F.date_trunc("week", F.col(time)).cast("timestamp_ntz").alias("week_start")
-    return (daily.groupBy(*keys, week)
+    return _coarser_bars(daily, "week", keys, time, "week_start")
+
+
+def _coarser_bars(daily: DataFrame, unit: str, keys: Sequence[str], time: str, out_time: str) -> DataFrame:
+    """Bars of each week or month with the number of daily bars in it; days have no time zone."""
+    start = F.trunc(F.col(time).cast("date"), unit).cast("timestamp_ntz").alias(out_time)
+    return (daily.groupBy(*keys, start)
             .agg(F.min_by("open", time).alias("open"), F.max("high").alias("high"),
                  F.min("low").alias("low"), F.max_by("close", time).alias("close"),
                  F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars")))
 
 
+# Intervals that daily bars can be resampled to.
+DAILY_UNITS = {"1d": None, "1wk": "week", "1mo": "month"}
+
+
+def check_interval(interval: str) -> None:
+    if interval not in DAILY_UNITS:
+        raise ValueError(f"daily bars cannot give bars of {interval}; known: {', '.join(DAILY_UNITS)}")
+
+
+def resample_bars(daily: DataFrame, interval: str, keys: Sequence[str] = ("symbol",), time: str = "ts") -> DataFrame:
+    """Daily bars as they are (``1d``) or as weekly or monthly bars (``1wk``, ``1mo``) with the same columns."""
+    check_interval(interval)
+    unit = DAILY_UNITS[interval]
+    columns = (*keys, time, "open", "high", "low", "close", "volume")
+    return (daily if unit is None else _coarser_bars(daily, unit, keys, time, time)).select(*columns)
+
+
 def event_bars(events: DataFrame, unit: str = "hour", key: str = "event_type", time: str = "ts",
                value: str = "value", order_key: str = "event_id", out_time: str = "hour") -> DataFrame:
     """Bars of any event log, keyed by ``key``, with the event value as price.

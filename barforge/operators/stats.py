@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.config import DEFAULTS, IndicatorSettings
-from barforge.functions.columns import month_name_of, safe_div, weekday_index, weekday_name_of
+from barforge.functions.columns import full_frame, month_name_of, safe_div, weekday_index, weekday_name_of
 from barforge.operators.windows import with_daily_return
 
 R = "daily_return"
@@ -266,3 +266,49 @@ def report_summary(bars: DataFrame, s: IndicatorSettings = DEFAULTS, keys=("symb
         *[F.col(k).alias(f"_{k}") for k in keys], "months")
     same = [g[k].eqNullSafe(months[f"_{k}"]) for k in keys]
     return g.join(months, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, coarse: Column,
+                    percents: dict[str, int]) -> DataFrame:
+    """The smallest value that at least so many percent of a group's observations do not exceed, per name in ``percents``.
+
+    ``counts`` has one row for each distinct ``value`` of a group, with ``n``, how often it
+    occurs. ``coarse`` rounds values down to steps. The running count is taken over a
+    group's steps first and then only over the values within the step that holds the wanted
+    one, so no task needs all values of a group. NULL keys form groups of their own.
+    """
+    values = counts.select(*keys, F.col(value).alias("_value"), coarse.alias("_step"), "n")
+    steps = values.groupBy(*keys, "_step").agg(F.sum("n").alias("_n"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy("_step").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    steps = steps.withColumns({"_upto": upto, "_all": F.sum("_n").over(group)})
+    # The wanted value is the ``rank``-th of its group, and the ``_rest``-th of its step.
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), F.lit(p).alias("_percent"))
+                                 for name, p in percents.items()]))
+    rank = F.ceil(F.col("_all") * F.col("_percent") / 100)
+    places = (steps.select("*", wanted.alias("_wanted")).select("*", "_wanted.*")
+              .withColumn("_rest", rank - F.col("_upto") + F.col("_n"))
+              .where(F.col("_rest").between(1, F.col("_n")))
+              .select(*[F.col(k).alias(f"_at_{k}") for k in keys], F.col("_step").alias("_at_step"), "_name", "_rest"))
+    within = Window.partitionBy(*keys, "_name").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = values.join(places, [F.col(k).eqNullSafe(F.col(f"_at_{k}")) for k in keys] + [F.col("_step") == F.col("_at_step")])
+    found = found.withColumn("_upto", F.sum("n").over(within)).where(F.col("_upto") >= F.col("_rest"))
+    return found.groupBy(*keys).agg(*[F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in percents])
+
+
+def drawdown(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Each bar's fall from the highest close so far, with the largest fall of the whole series and its dates.
+
+    A close that is not above 0 is no fall: ``drawdown`` is NULL there. Ties go to the
+    earliest bars. One window specification serves running and whole-series values.
+    """
+    running, whole = full_frame(keys), Window.partitionBy(*keys)
+    # The highest close and the earliest bar that had it.
+    top = F.min(F.struct((-F.col("close")).alias("close"), F.col("ts"))).over(running)
+    fall = F.when(F.col("close") > 0, F.col("close") / F.col("peak") - 1)
+    placed = (bars.select(*keys, "ts", "close", top.alias("_top")).withColumn("peak", -F.col("_top.close"))
+              .withColumn("drawdown", fall))
+    worst = F.min(F.when(F.col("drawdown").isNotNull(), F.struct("drawdown", "ts", F.col("_top.ts").alias("start")))).over(whole)
+    return placed.withColumn("_worst", worst).select(
+        *keys, "ts", "close", "peak", "drawdown", F.col("_worst.drawdown").alias("max_drawdown"),
+        F.col("_worst.start").alias("max_drawdown_start"), F.col("_worst.ts").alias("max_drawdown_end"))

@@ -1,11 +1,12 @@
-"""Whole-universe views: download health, symbol leaderboard, trend breadth."""
+"""Whole-universe views: download health, history gaps, symbol leaderboard, trend breadth, asset class indexes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.config import DEFAULTS, IndicatorSettings
+from barforge.functions.columns import full_frame, series_window
 from barforge.operators.ranking import rank_by
 from barforge.operators.stats import annualized_volatility, overall_trend
 from barforge.session import shared_dir
@@ -59,3 +60,45 @@ def trend_breadth(leaderboard: DataFrame) -> DataFrame:
     """Symbols and mean change per (asset class, trend); NULLs form their own groups."""
     return leaderboard.groupBy("asset_class", "trend").agg(
         F.count(F.lit(1)).alias("symbols"), F.avg("pct_change").alias("mean_pct_change"))
+
+
+def asset_class_index(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """A daily index of every asset class in which all of its symbols weigh the same, 100 before the first return.
+
+    Returns are taken between successive closes above 0. Symbols without an asset class form
+    a class of their own. Means are combined before the shuffle; the level runs over one row per
+    date.
+    """
+    priced = bars.where(F.col("close") > 0)
+    change = F.col("close") / F.lag("close").over(series_window()) - 1
+    returns = priced.select("symbol", "ts", change.alias("r")).where(F.col("r").isNotNull())
+    daily = (returns.join(asset_classes(instruments), "symbol", "left").groupBy("asset_class", "ts")
+             .agg(F.count("r").alias("members"), F.count_if(F.col("r") > 0).alias("advancers"),
+                  F.count_if(F.col("r") < 0).alias("decliners"), F.avg("r").alias("mean_return")))
+    level = 100 * F.product(1 + F.col("mean_return")).over(full_frame(("asset_class",)))
+    return daily.withColumn("index_level", level)
+
+
+CRYPTO_SUFFIX = "-X"
+
+
+def history_gaps(history: DataFrame) -> DataFrame:
+    """Days that a symbol's bars skip: every day counts for crypto, Monday to Friday for all others.
+
+    One row for each pair of successive bars with an expected day between them.
+    """
+    before = F.lag("ts").over(series_window()).cast("date")
+    pairs = history.select("symbol", before.alias("last_before"), F.col("ts").cast("date").alias("first_after"))
+    start, end = F.date_add("last_before", 1), F.date_sub("first_after", 1)
+    every_day = F.endswith("symbol", F.lit(CRYPTO_SUFFIX))
+    # Of the days from Monday 1970-01-05 to a day, those before the weekend; weekday 0 is Monday.
+    def weekdays_to(day: Column) -> Column:
+        days = F.datediff(day, F.lit("1970-01-05").cast("date"))
+        return 5 * F.floor(days / 7) + F.least(F.weekday(day) + 1, F.lit(5))
+
+    missing = F.when(every_day, F.datediff(end, start) + 1).otherwise(weekdays_to(end) - weekdays_to(F.col("last_before")))
+    first = F.when(every_day | (F.weekday(start) < 5), start).otherwise(F.date_add(start, 7 - F.weekday(start)))
+    last = F.when(every_day | (F.weekday(end) < 5), end).otherwise(F.date_sub(end, F.weekday(end) - 4))
+    return (pairs.select("symbol", first.alias("first_missing"), last.alias("last_missing"),
+                         missing.cast("long").alias("missing_days"), "last_before", "first_after")
+            .where(F.col("missing_days") > 0))

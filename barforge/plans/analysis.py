@@ -9,7 +9,7 @@ from barforge.operators import stats as S
 from barforge.operators import universe as U
 from barforge.operators.windows import with_daily_return
 from barforge.plans.indicators import _bars
-from barforge.plans.layers import read_layer, run_path, write_layer
+from barforge.plans.layers import layer_path, new_version, read_layer, write_layer
 from barforge.session import shared_dir
 from barforge.sources.tables import read_instruments
 
@@ -41,9 +41,10 @@ def full_analysis_frames(spark: SparkSession, tables_dir: str) -> dict[str, Data
 
 def full_analysis(spark, tables_dir):
     """Store the per-symbol statistics with their seasonality rows; return the statistics."""
-    root = run_path(spark, tables_dir, "full_analysis", "analysis")
-    for name, df in full_analysis_frames(spark, tables_dir).items():
-        write_layer(df, f"{root}/{name}", sort_by=("symbol",))
+    frames = full_analysis_frames(spark, tables_dir)
+    with new_version(spark, layer_path(spark, tables_dir, "full_analysis", "analysis")) as root:
+        for name, df in frames.items():
+            write_layer(df, f"{root}/{name}", sort_by=("symbol",))
     return read_layer(spark, f"{root}/summary")
 
 
@@ -112,3 +113,11 @@ def symbol_leaderboard(spark, tables_dir):
 
 def trend_breadth(spark, tables_dir):
     return U.trend_breadth(symbol_leaderboard(spark, tables_dir))
+
+
+def drawdown(spark, tables_dir):
+    return S.drawdown(_bars(spark, tables_dir))
+
+
+def asset_class_index(spark, tables_dir):
+    return U.asset_class_index(_bars(spark, tables_dir), read_instruments(spark, tables_dir))

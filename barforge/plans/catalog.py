@@ -18,9 +18,11 @@ JOBS: dict[str, Job] = {
     "clean_bars": cleaning.clean_bars,
     "cleaning_audit": cleaning.cleaning_audit,
     "quarantine_bad_bars": cleaning.quarantine_bad_bars,
+    "import_vendor_files": cleaning.import_vendor_files,
     "upsert_bar_history": cleaning.upsert_bar_history,
     "select_range": cleaning.select_range,
     "download_audit": cleaning.download_audit,
+    "gap_report": cleaning.gap_report,
     "price_features": indicators.price_features,
     "true_range": indicators.true_range,
     "directional_movement": indicators.directional_movement,
@@ -64,15 +66,21 @@ JOBS: dict[str, Job] = {
     "approx_return_quantiles": analysis.approx_return_quantiles,
     "symbol_leaderboard": analysis.symbol_leaderboard,
     "trend_breadth": analysis.trend_breadth,
+    "drawdown": analysis.drawdown,
+    "asset_class_index": analysis.asset_class_index,
     "chart_series": outputs.chart_series,
     "summary_tables": outputs.summary_tables,
     "market_report": outputs.market_report,
     "daily_market_run": pipeline.daily_market_run,
+    "ranged_market_run": pipeline.ranged_market_run,
     "refresh_feature_layer": pipeline.refresh_feature_layer,
     "tick_bars": ticks.tick_bars,
     "tick_hourly_indicators": ticks.tick_hourly_indicators,
     "approx_tick_price_quantiles": ticks.approx_tick_price_quantiles,
     "tick_price_ema": ticks.tick_price_ema,
+    "trading_hour_status": ticks.trading_hour_status,
+    "quarantine_bad_trades": ticks.quarantine_bad_trades,
+    "trade_feed_delays": ticks.trade_feed_delays,
     "weekly_bars": ticks.weekly_bars,
     "event_hourly_bars": ticks.event_hourly_bars,
 }

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barforge.operators import cleaning as C
 from barforge.operators import history as H
 from barforge.operators.universe import download_audit as audit_downloads
-from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, run_path, symbol_bucket, write_buckets,
-                                   write_layer)
+from barforge.operators.universe import history_gaps
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, new_version, publish_layer, read_layer, symbol_bucket,
+                                   write_buckets, write_layer)
 from barforge.session import shared_dir
 from barforge.schema import CLEAN_BARS, RAW_BARS
 from barforge.sources.csv_files import read_bar_files, read_table_csv, write_table_csv
-from barforge.sources.tables import read_downloads, read_instruments, read_raw_bars
+from barforge.sources.tables import read_downloads, read_instruments, read_raw_bars, read_vendor_files
+from barforge.sources.vendor_files import file_bars, rejected_files
 
 RAW_LAYER_COLUMNS = (*[f.name for f in RAW_BARS.fields], "requested_at")
 
@@ -33,9 +36,8 @@ def ingest_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     Fails naming the missing columns when the bar files lack a required one.
     """
     rows = vendor_rows(read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir))
-    path = run_path(spark, tables_dir, "ingest_vendor_bars", "raw")
-    write_layer(rows, path, sort_by=("fetch_id", "seq"), partition_key="fetch_id")
-    return read_layer(spark, path)
+    return publish_layer(rows, layer_path(spark, tables_dir, "ingest_vendor_bars", "raw"),
+                         sort_by=("fetch_id", "seq"), partition_key="fetch_id")
 
 
 def parse_bar_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,20 +60,19 @@ def clean_bars_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean each symbol's latest download and store the clean layer."""
-    path = run_path(spark, tables_dir, "clean_bars", "clean")
-    write_layer(clean_bars_frame(spark, tables_dir), path)
-    return read_layer(spark, path)
+    return publish_layer(clean_bars_frame(spark, tables_dir), layer_path(spark, tables_dir, "clean_bars", "clean"))
 
 
 def clean_bar_files(spark: SparkSession, csv_path: str, out_path: str, symbol: str | None = None,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", date_format: str | None = None) -> DataFrame:
     """Clean headed vendor CSV files and store the clean layer at ``out_path``.
 
-    Each symbol's newest file is cleaned by the same rules as ``clean_bars``;
+    Each symbol's newest file is cleaned by the same rules as ``clean_bars``; dates are
+    ``YYYY-MM-DD`` unless ``date_format`` says otherwise (``DD/MM/YYYY``, ``YYYYMMDD``);
     the layer is written as Parquet or, with ``fmt="csv"``, as headed CSV.
     Returns the stored layer.
     """
-    raw, downloads = read_bar_files(spark, csv_path, symbol)
+    raw, downloads = read_bar_files(spark, csv_path, symbol, date_format)
     clean = C.clean_bars(raw, downloads)
     if fmt == "csv":
         write_table_csv(clean, out_path)
@@ -80,15 +81,28 @@ def clean_bar_files(spark: SparkSession, csv_path: str, out_path: str, symbol: s
     return read_layer(spark, out_path)
 
 
+def import_vendor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean daily bars of the CSV files that other vendors sent, each in its own column order and date format.
+
+    Stored together with the list of rejected files and the columns they lack.
+    """
+    files = read_vendor_files(spark, tables_dir)
+    bars = C.clean_downloads(file_bars(files)).select(
+        F.col("fetch_id").alias("file_id"), "symbol", "ts", *C.VALUE_COLUMNS)
+    with new_version(spark, layer_path(spark, tables_dir, "import_vendor_files", "vendor_bars")) as path:
+        write_layer(bars, f"{path}/bars", sort_by=("file_id", "ts"))
+        write_layer(rejected_files(files), f"{path}/rejected_files", sort_by=("file_id",))
+    return read_layer(spark, f"{path}/bars")
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cleaning_audit(read_raw_bars(spark, tables_dir))
 
 
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every rejected raw row with its reason in the quarantine table."""
-    path = run_path(spark, tables_dir, "quarantine_bad_bars", "quarantine")
-    write_layer(C.quarantine(read_raw_bars(spark, tables_dir)), path, sort_by=("fetch_id", "seq"))
-    return read_layer(spark, path)
+    return publish_layer(C.quarantine(read_raw_bars(spark, tables_dir)),
+                         layer_path(spark, tables_dir, "quarantine_bad_bars", "quarantine"), sort_by=("fetch_id", "seq"))
 
 
 HISTORY_BUCKETS = 64
@@ -146,6 +160,11 @@ def select_range(spark: SparkSession, tables_dir: str, symbols=None,
     return H.select_range(history_frame(spark, tables_dir), symbols, start, end)
 
 
+def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays, or for crypto days, that a symbol's merged history lacks between its bars."""
+    return history_gaps(history_frame(spark, tables_dir))
+
+
 def download_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_downloads(read_downloads(spark, tables_dir), read_instruments(spark, tables_dir))
 

@@ -12,7 +12,7 @@ from barforge.operators.rows import earliest_rows as first_rows
 from barforge.operators.rows import latest_row, latest_rows as last_rows
 from barforge.plans.cleaning import clean_bars as store_clean_bars
 from barforge.plans.cleaning import clean_bars_frame
-from barforge.plans.layers import read_layer, run_path, write_layer
+from barforge.plans.layers import layer_path, publish_layer
 from barforge.schema import BAR_COLUMNS
 
 ID = ("symbol", "ts", "close")
@@ -121,9 +121,7 @@ def features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean layer, read it back, add all indicators and store the feature layer."""
     clean = store_clean_bars(spark, tables_dir).select(*BAR_COLUMNS)
-    path = run_path(spark, tables_dir, "all_indicators", "features")
-    write_layer(I.all_indicators(clean), path)
-    return read_layer(spark, path)
+    return publish_layer(I.all_indicators(clean), layer_path(spark, tables_dir, "all_indicators", "features"))
 
 
 def latest_rows(spark, tables_dir):

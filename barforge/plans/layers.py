@@ -1,11 +1,19 @@
 """Where jobs store their layers, and how they write and read them.
 
 Layers are Parquet folders below the shared checkpoint folder. A job that
-computes a whole layer writes it to a new folder each time, so results of
-earlier runs stay readable until their folders are removed. Layers that are
-kept up to date in place (the bar history and the refreshed features) have one
-folder; one that a job also reads in the same plan is checkpointed first,
-which cuts the read from the write.
+computes a whole layer writes a new version of it each time:
+
+    <layer>/versions/<version>/           the tables of one version
+    <layer>/published/<number>-<version>  an empty file, made once the version is complete
+
+The highest number names the version that readers get. A write that fails makes
+no such file, so the version before it stays in use, and whoever holds an older
+version goes on reading it. A run removes what it has written itself: the folder
+of a failed write, and its own versions beyond the newest few.
+
+Layers that are kept up to date in place (the bar history and the refreshed
+features) have one folder; one that a job also reads in the same plan is
+checkpointed first, which cuts the read from the write.
 """
 
 from __future__ import annotations
@@ -13,6 +21,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,18 +40,84 @@ def tables_tag(tables_dir: str) -> str:
 
 
 def layer_path(spark: SparkSession, tables_dir: str, job: str, layer: str) -> str:
-    """The one folder of a layer that is updated in place."""
+    """The one folder of a job's layer, whether it has versions or is updated in place."""
     return work_dir(spark, "jobs", tables_tag(tables_dir), job, layer)
 
 
-def run_path(spark: SparkSession, tables_dir: str, job: str, layer: str) -> str:
-    """A new folder for a layer that this run writes whole."""
-    return work_dir(spark, "jobs", tables_tag(tables_dir), job, layer, fresh=True)
+KEPT_VERSIONS = 3
+_own_versions: dict[str, list[tuple[str, str]]] = defaultdict(list)  # published by this process, oldest first
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whichever that is."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _published(spark: SparkSession, layer: str) -> list[str]:
+    """The names of all published versions with their numbers, oldest first."""
+    folder, files = _hadoop_path(spark, f"{layer}/published")
+    return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
+
+
+def versions(spark: SparkSession, layer: str) -> list[str]:
+    """The folders of all published versions of a layer, oldest first; all but the last are superseded."""
+    return [f"{layer}/versions/{name.split('-')[1]}" for name in _published(spark, layer)]
+
+
+def newest_version(spark: SparkSession, layer: str) -> str:
+    """The folder of the version in use; ``FileNotFoundError`` if no write was ever completed."""
+    found = versions(spark, layer)
+    if not found:
+        raise FileNotFoundError(f"no stored layer at {layer}")
+    return found[-1]
+
+
+@contextmanager
+def new_version(spark: SparkSession, layer: str) -> Iterator[str]:
+    """A new folder for one or more tables; readers of the layer get it once the block has ended.
+
+    If the block fails, its folder is removed and the version before it stays in use.
+    """
+    name = uuid.uuid4().hex
+    folder = f"{layer}/versions/{name}"
+    try:
+        yield folder
+    except BaseException:
+        _remove(spark, folder)
+        raise
+    number = max([time.time_ns(), *(int(n.split("-")[0]) + 1 for n in _published(spark, layer)[-1:])])
+    entry = f"{layer}/published/{number:020d}-{name}"
+    path, files = _hadoop_path(spark, entry)
+    files.create(path).close()
+    own = _own_versions[layer]
+    own.append((entry, folder))
+    while len(own) > KEPT_VERSIONS:
+        for superseded in own.pop(0):
+            _remove(spark, superseded)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete what this process has made at ``path``, if anything."""
+    found, files = _hadoop_path(spark, path)
+    files.delete(found, True)
+
+
+def publish_layer(df: DataFrame, layer: str, **kw) -> DataFrame:
+    """Store ``df`` as the new version of a layer of one table, and return that version."""
+    with new_version(df.sparkSession, layer) as path:
+        write_layer(df, path, **kw)
+    return read_layer(df.sparkSession, path)
+
+
+def read_newest(spark: SparkSession, layer: str, table: str = "") -> DataFrame:
+    """The layer as last published; ``table`` names one of several tables in it."""
+    return read_layer(spark, f"{newest_version(spark, layer)}/{table}".rstrip("/"))
 
 
 def write_layer(df: DataFrame, path: str, sort_by: tuple[str, ...] = ("symbol", "ts"),
                 partition_key: str | None = None) -> None:
-    """Replace the layer at ``path`` with rows sorted by ``sort_by`` within each file.
+    """Write a table to ``path``, replacing what is there, with rows sorted by ``sort_by`` within each file.
 
     Jobs hand over frames already partitioned by their key, so by default
     no exchange is added; ``partition_key`` requests one.
@@ -83,10 +162,8 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 def layer_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed write (its ``_SUCCESS`` marker) is at ``path``, on any file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(conf).exists(marker)
+    marker, files = _hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return files.exists(marker)
 
 
 def replace_layer(df: DataFrame, path: str, **kw) -> DataFrame:

@@ -12,7 +12,7 @@ from barforge.operators import outputs as O
 from barforge.operators import stats as S
 from barforge.operators.rows import latest_rows
 from barforge.plans.analysis import fixed_bars
-from barforge.plans.layers import read_layer, run_path, write_layer
+from barforge.plans.layers import layer_path, new_version, read_layer, write_layer
 from barforge.schema import BAR_COLUMNS
 from barforge.session import shared_dir
 
@@ -28,7 +28,7 @@ def dashboard_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFram
 
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> None:
-    """Write each table to ``root/<name>``, replacing the previous one."""
+    """Write each table to ``root/<name>``."""
     for name, df in tables.items():
         write_layer(df, f"{root}/{name}")
 
@@ -37,8 +37,8 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard tables and return the long chart series."""
     bars = fixed_bars(spark, tables_dir)
     tables = dashboard_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars)
-    root = run_path(spark, tables_dir, "chart_series", "dashboard")
-    write_tables(tables, root)
+    with new_version(spark, layer_path(spark, tables_dir, "chart_series", "dashboard")) as root:
+        write_tables(tables, root)
     return read_layer(spark, f"{root}/series")
 
 
@@ -56,8 +56,9 @@ def workbook_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFrame
 def summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all six workbook tables together and return the metric rows."""
     bars = fixed_bars(spark, tables_dir)
-    root = run_path(spark, tables_dir, "summary_tables", "workbook")
-    write_tables(workbook_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars), root)
+    tables = workbook_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars)
+    with new_version(spark, layer_path(spark, tables_dir, "summary_tables", "workbook")) as root:
+        write_tables(tables, root)
     return read_layer(spark, f"{root}/metrics")
 
 
@@ -77,5 +78,6 @@ def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render and store one text report per symbol; return the reports."""
     shared_dir(spark)
     out = reports(fixed_bars(spark, tables_dir)).checkpoint(eager=True)
-    write_reports(out, run_path(spark, tables_dir, "market_report", "reports"))
+    with new_version(spark, layer_path(spark, tables_dir, "market_report", "reports")) as path:
+        write_reports(out, path)
     return out

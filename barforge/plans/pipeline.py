@@ -4,10 +4,14 @@
 analysis, dashboard tables and reports, all read from the stored feature
 layer so nothing upstream is recomputed for each output. With
 ``restart=True`` it skips ingestion and starts from the stored raw layer.
+``run_range`` does the same for bars of another interval or of a part of the history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,10 @@ from barforge.operators import cleaning as C
 from barforge.operators import history as H
 from barforge.operators import indicators as I
 from barforge.operators import stats as S
+from barforge.operators.bars import check_interval, resample_bars
 from barforge.plans.cleaning import merge_into_history, vendor_rows
-from barforge.plans.layers import (BUCKET, layer_exists, layer_path, read_layer, replace_layer, run_path, symbol_bucket,
-                                   write_buckets, write_layer)
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, new_version, newest_version, publish_layer, read_layer,
+                                   read_newest, replace_layer, symbol_bucket, write_buckets)
 from barforge.session import shared_dir
 from barforge.plans.outputs import dashboard_tables, reports, write_reports, write_tables
 from barforge.schema import BAR_COLUMNS, RAW_BARS, require_columns
@@ -39,77 +44,116 @@ def _stage(name, fn):
 def run_daily(spark: SparkSession, tables_dir: str, root: str, restart: bool = False,
               generated: str = "") -> DataFrame:
     """Run ingest, clean, features, analysis, dashboard and reports; return the feature layer."""
-    return _run(spark, lambda: (read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir)),
-                root, restart, generated)
+    return _run(spark, _tables(spark, tables_dir), C.clean_bars, root, restart, generated)
 
 
 def run_from_csv(spark: SparkSession, csv_path: str, root: str, restart: bool = False,
-                 generated: str = "", export_csv: bool = True) -> DataFrame:
+                 generated: str = "", export_csv: bool = True, date_format: str | None = None) -> DataFrame:
     """The daily run over headed vendor CSV files (a file, folder or glob) instead of tables.
 
     Each file is one download and its modification time the request time
-    (see ``sources.csv_files``). With ``export_csv`` the clean and feature
+    (see ``sources.csv_files``); ``date_format`` is the form of their dates. With ``export_csv`` the clean and feature
     layers are also stored as headed CSV below ``root/csv``.
     """
-    return _run(spark, lambda: read_bar_files(spark, csv_path), root, restart, generated, export_csv)
+    return _run(spark, lambda: read_bar_files(spark, csv_path, date_format=date_format), C.clean_bars, root, restart,
+                generated, export_csv)
+
+
+DEFAULT_DAYS = 3650
+
+
+def run_range(spark: SparkSession, tables_dir: str, root: str, start: str | None = None, end: str | None = None,
+              interval: str = "1d", restart: bool = False, generated: str = "") -> DataFrame:
+    """The whole run over bars of ``interval`` with ``start <= ts < end``; return the feature layer.
+
+    The bars come from the history of all downloads. ``end`` is today unless given, and
+    ``start`` 3,650 days before ``end``; both are dates like ``2024-12-31``. Bars are
+    cut to the range before they are resampled, and indicators start afresh at the
+    first one, so nothing outside the range changes a row.
+    """
+    last = date.fromisoformat(end) if end else datetime.now(timezone.utc).date()
+    first = date.fromisoformat(start) if start else last - timedelta(days=DEFAULT_DAYS)
+    if first >= last:
+        raise ValueError(f"the range from {first} to {last} is empty")
+    check_interval(interval)
+
+    def bars(raw: DataFrame, downloads: DataFrame) -> DataFrame:
+        history = H.select_range(H.bar_history(raw, downloads), None, first.isoformat(), last.isoformat())
+        return resample_bars(history.select(*BAR_COLUMNS), interval)
 
+    return _run(spark, _tables(spark, tables_dir), bars, root, restart, generated)
 
-def _run(spark: SparkSession, load, root: str, restart: bool, generated: str,
+
+def _tables(spark: SparkSession, tables_dir: str) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    return lambda: (read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir))
+
+
+def _run(spark: SparkSession, load: Callable[[], tuple[DataFrame, DataFrame]],
+         bars_of: Callable[[DataFrame, DataFrame], DataFrame], root: str, restart: bool, generated: str,
          export_csv: bool = False) -> DataFrame:
-    raw_path, clean_path, feat_path = f"{root}/raw", f"{root}/clean", f"{root}/features"
+    """All stages; ``load`` gives raw rows and the download log, ``bars_of`` makes bars of them.
+
+    Every stage publishes a new version of its layer below ``root`` when it is complete.
+    """
+    def layer(name: str) -> str:
+        return f"{root}/{name}"
 
     def ingest():
         if restart:
-            if not layer_exists(spark, raw_path):
-                raise FileNotFoundError(f"no stored raw layer at {raw_path}")
+            newest_version(spark, layer("raw"))
             return
-        raw, downloads = load()
-        rows = vendor_rows(raw, downloads)
-        write_layer(rows, raw_path, sort_by=("fetch_id", "seq"), partition_key="fetch_id")
+        rows = vendor_rows(*load())
+        publish_layer(rows, layer("raw"), sort_by=("fetch_id", "seq"), partition_key="fetch_id")
 
     def clean():
-        raw = read_layer(spark, raw_path)
+        raw = read_newest(spark, layer("raw"))
         require_columns(raw, ("fetch_id", "seq", "requested_at"))
         raw = raw.select(*[f.name for f in RAW_BARS.fields], "requested_at")
         # The raw layer carries each download's request time.
         downloads = raw.select("fetch_id", "symbol", "requested_at").dropDuplicates(["fetch_id"]) \
             .withColumn("status", F.lit("ok"))
-        write_layer(C.clean_bars(raw.drop("requested_at"), downloads), clean_path)
+        publish_layer(bars_of(raw.drop("requested_at"), downloads), layer("clean"))
 
     def features():
-        bars = read_layer(spark, clean_path).select(*BAR_COLUMNS)
-        write_layer(I.all_indicators(bars), feat_path)
+        publish_layer(I.all_indicators(read_newest(spark, layer("clean")).select(*BAR_COLUMNS)), layer("features"))
 
     def analysis():
-        feats = read_layer(spark, feat_path)
-        bars = feats.select(*BAR_COLUMNS, "daily_return")
-        write_tables({"full_analysis": S.full_analysis(bars), "seasonality": S.seasonality(bars)},
-                     f"{root}/analysis")
+        bars = read_newest(spark, layer("features")).select(*BAR_COLUMNS, "daily_return")
+        with new_version(spark, layer("analysis")) as path:
+            write_tables({"full_analysis": S.full_analysis(bars), "seasonality": S.seasonality(bars)}, path)
 
     def dashboard():
-        feats = read_layer(spark, feat_path)
-        write_tables(dashboard_tables(feats, feats.select(*BAR_COLUMNS, "daily_return")),
-                     f"{root}/dashboard")
+        feats = read_newest(spark, layer("features"))
+        with new_version(spark, layer("dashboard")) as path:
+            write_tables(dashboard_tables(feats, feats.select(*BAR_COLUMNS, "daily_return")), path)
 
     def report():
-        feats = read_layer(spark, feat_path)
-        write_reports(reports(feats.select(*BAR_COLUMNS, "daily_return"), generated), f"{root}/reports")
+        feats = read_newest(spark, layer("features"))
+        with new_version(spark, layer("reports")) as path:
+            write_reports(reports(feats.select(*BAR_COLUMNS, "daily_return"), generated), path)
 
     def export():
         if export_csv:
-            write_table_csv(read_layer(spark, clean_path), f"{root}/csv/clean")
-            write_table_csv(read_layer(spark, feat_path), f"{root}/csv/features")
+            write_table_csv(read_newest(spark, layer("clean")), f"{root}/csv/clean")
+            write_table_csv(read_newest(spark, layer("features")), f"{root}/csv/features")
 
     for name, fn in (("ingest_vendor_bars", ingest), ("clean_bars", clean), ("all_indicators", features),
                      ("full_analysis", analysis), ("chart_series", dashboard), ("market_report", report),
                      ("export_csv", export)):
         _stage(name, fn)
-    return read_layer(spark, feat_path)
+    return read_newest(spark, layer("features"))
+
+
+def daily_market_run(spark: SparkSession, tables_dir: str, restart: bool = False) -> DataFrame:
+    """The full job into this tables folder's pipeline folder; ``restart`` begins with the raw layer stored there."""
+    return run_daily(spark, tables_dir, layer_path(spark, tables_dir, "daily_market_run", "run"), restart)
 
 
-def daily_market_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full job into this tables folder's pipeline folder."""
-    return run_daily(spark, tables_dir, run_path(spark, tables_dir, "daily_market_run", "run"))
+def ranged_market_run(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = "2026-10-23",
+                      interval: str = "1wk", restart: bool = False) -> DataFrame:
+    """The full job over weekly bars of the ten years before a day, into a folder of its own."""
+    root = layer_path(spark, tables_dir, "ranged_market_run", "run")
+    return run_range(spark, tables_dir, root, start, end, interval, restart)
 
 
 FEATURE_BUCKETS = 64

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.functions.columns import utc_date
 from barforge.operators import bars as B
 from barforge.operators import indicators as I
+from barforge.operators import trades as TR
 from barforge.operators.long_series import trade_price_ema
 from barforge.operators.stats import approx_quantiles
 from barforge.plans.indicators import _bars
-from barforge.sources.tables import read_table, read_ticks
+from barforge.plans.layers import layer_path, publish_layer
+from barforge.sources.tables import read_sessions, read_table, read_ticks
 
 
 def tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def tick_price_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_tick_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trades = B.dedup_trades(read_ticks(spark, tables_dir)).withColumn("day", F.to_date("ts"))
+    trades = B.dedup_trades(read_ticks(spark, tables_dir)).withColumn("day", utc_date("ts"))
     return approx_quantiles(trades, "price", (0.05, 0.5, 0.95), ("p05", "p50", "p95"), ("symbol", "day"))
 
 
@@ -51,3 +54,17 @@ def weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.event_bars(read_table(spark, tables_dir, "events"))
+
+
+def trading_hour_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.trading_hours(read_ticks(spark, tables_dir), read_sessions(spark, tables_dir))
+
+
+def quarantine_bad_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store trades that would spoil bars, with the reason, in the quarantine table."""
+    return publish_layer(TR.bad_trades(read_ticks(spark, tables_dir)),
+                         layer_path(spark, tables_dir, "quarantine_bad_trades", "quarantine"), sort_by=("symbol", "ts"))
+
+
+def trade_feed_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.feed_delays(read_ticks(spark, tables_dir))

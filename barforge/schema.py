@@ -56,6 +56,22 @@ INSTRUMENTS = T.StructType([
     T.StructField("delisted_on", T.DateType()),
 ])
 
+SESSIONS = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("venue", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("opens_at", T.TimestampType()),
+    T.StructField("closes_at", T.TimestampType()),
+])
+
+VENDOR_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("date_format", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 # A clean daily bar: one row per (symbol, ts), with the download it came from.
 CLEAN_BARS = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -73,6 +89,8 @@ TABLE_SCHEMAS = {
     "downloads": DOWNLOADS,
     "ticks": TICKS,
     "instruments": INSTRUMENTS,
+    "sessions": SESSIONS,
+    "vendor_files": VENDOR_FILES,
 }
 
 # Columns a vendor bar file must carry before anything else runs.

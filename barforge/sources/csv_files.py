@@ -17,8 +17,9 @@ indicator and report job runs on them unchanged:
   file in one task: rows are counted per file split, a running sum over that
   small per-split table gives each split's first position, and each row adds
   its place within the split;
-* dates stay text and are parsed by the cleaning job's date rule; prices and
-  volume become doubles, unreadable numbers NULL.
+* dates stay text and are parsed by the cleaning job's date rule; where a
+  ``date_format`` such as ``DD/MM/YYYY`` is given, they are first rewritten as
+  ``YYYY-MM-DD``; prices and volume become doubles, unreadable numbers NULL.
 
 ``write_table_csv`` and ``read_table_csv`` store and load a clean or feature
 table as headed CSV, for tools that read CSV rather than Parquet.
@@ -26,10 +27,11 @@ table as headed CSV, for tools that read CSV rather than Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barforge.functions.columns import date_text, number
 from barforge.session import work_dir
 
 # Header names of a vendor bar file and the raw-table columns they fill.
@@ -45,12 +47,27 @@ VENDOR_COLUMNS = {
 # Header names a vendor bar file must carry.
 REQUIRED_VENDOR_COLUMNS = ("Date", "Open", "High", "Low", "Close", "Volume")
 SYMBOL_HEADER = "Symbol"
-# Columns read of a line; a vendor bar file has fewer.
-MOST_COLUMNS = 64
 NUMERIC_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 
 
-def _file_stem(path: F.Column) -> F.Column:
+def csv_fields(line: Column) -> Column:
+    """The fields of one line as an array of any length; quotes around a field are taken off."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
+    return F.transform(found, lambda f: F.when(
+        f.rlike('(?s)^".*"$'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def header_names(line: Column) -> Column:
+    """The column names of a header line, without a byte order mark."""
+    return csv_fields(F.regexp_replace(line, "^\ufeff", ""))
+
+
+def missing_names(header: Column) -> Column:
+    """The required column names that a header lacks."""
+    return F.array_except(F.array(*[F.lit(c) for c in REQUIRED_VENDOR_COLUMNS]), header)
+
+
+def _file_stem(path: Column) -> Column:
     """File name without folder and extension, URL escapes decoded."""
     name = F.element_at(F.split(path, "/"), -1)
     return F.url_decode(F.regexp_replace(name, r"\.[^.]*$", ""))
@@ -71,7 +88,7 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file", "split").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.min_by("line", "id").alias("top"))
     in_file = Window.partitionBy("file").orderBy("split")
-    names = F.split(F.regexp_replace(F.first("top").over(in_file), '["\ufeff]', ""), ",")
+    names = header_names(F.first("top").over(in_file))
     # Stored, so that Spark knows its size and can choose the join below by it.
     stored = work_dir(spark, "csv-splits", fresh=True)
     splits.select(
@@ -79,7 +96,7 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
     ).write.mode("overwrite").parquet(stored)
     splits = spark.read.parquet(stored)
-    missing = F.array_except(F.array(*[F.lit(c) for c in REQUIRED_VENDOR_COLUMNS]), "header")
+    missing = missing_names(F.col("header"))
     bad = splits.where(F.size(missing) > 0).select("file", F.array_join(missing, ", ").alias("missing")).first()
     if bad:
         raise ValueError(f"missing columns in {bad['file']}: {bad['missing']}")
@@ -88,29 +105,29 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
             .where((F.col("seq") > 0) & (F.trim("line") != "")).drop("split", "id", "first", "before"))
 
 
-def _vendor_rows(spark: SparkSession, path: str, symbol: str | None) -> DataFrame:
+def _vendor_rows(spark: SparkSession, path: str, symbol: str | None, date_format: str | None) -> DataFrame:
     """Raw bar rows plus ``requested_at``, the file's modification time."""
-    rows = file_lines(spark, path)
-    fields = F.from_csv("line", ", ".join(f"c{i} string" for i in range(MOST_COLUMNS)))
-    rows = rows.withColumn("fields", fields).withColumn("fields", F.array(*[f"fields.c{i}" for i in range(MOST_COLUMNS)]))
+    rows = file_lines(spark, path).withColumn("fields", csv_fields(F.col("line")))
 
-    def field(name: str) -> F.Column:
+    def field(name: str) -> Column:
         """The text under a header name; NULL where the file has no such column."""
         place = F.array_position("header", name)
-        return F.when(place > 0, F.try_element_at("fields", place.cast("int")))
+        return F.when(place > 0, F.nullif(F.try_element_at("fields", place.cast("int")), F.lit("")))
 
     if symbol is not None:
         sym = F.lit(symbol)
     else:
         sym = F.when(F.array_contains("header", SYMBOL_HEADER), field(SYMBOL_HEADER)).otherwise(_file_stem(F.col("file")))
     cols = {raw: field(header) for header, raw in VENDOR_COLUMNS.items()}
+    day = cols["bar_date"] if date_format is None else date_text(cols["bar_date"], date_format)
     return rows.withColumn("symbol", sym).select(
-        F.xxhash64("file", "symbol").alias("fetch_id"), "seq", "symbol", cols["bar_date"].alias("bar_date"),
-        *[F.trim(cols[c]).try_cast(T.DoubleType()).alias(c) for c in NUMERIC_COLUMNS],
+        F.xxhash64("file", "symbol").alias("fetch_id"), "seq", "symbol", day.alias("bar_date"),
+        *[number(cols[c]).alias(c) for c in NUMERIC_COLUMNS],
         F.col("changed_at").alias("requested_at"))
 
 
-def read_bar_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+def read_bar_csv(spark: SparkSession, path: str, symbol: str | None = None,
+                 date_format: str | None = None) -> DataFrame:
     """Raw bar rows from headed vendor CSV files at ``path`` (a file, folder or glob).
 
     The symbol is ``symbol`` when given, else the file's ``Symbol`` column,
@@ -119,10 +136,11 @@ def read_bar_csv(spark: SparkSession, path: str, symbol: str | None = None) -> D
     one is absent; a path that matches no file fails as Spark's reader does.
     Columns: the raw bar table's, with ``seq`` a long.
     """
-    return _vendor_rows(spark, path, symbol).drop("requested_at")
+    return _vendor_rows(spark, path, symbol, date_format).drop("requested_at")
 
 
-def read_bar_files(spark: SparkSession, path: str, symbol: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_bar_files(spark: SparkSession, path: str, symbol: str | None = None,
+                   date_format: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw bar rows of the CSV files at ``path`` and a download log for them.
 
     The log has one ``ok`` row per file and symbol, in the download table's
@@ -130,7 +148,7 @@ def read_bar_files(spark: SparkSession, path: str, symbol: str | None = None) ->
     dates its rows name as the requested range. It is a partial aggregate
     of the rows (one row per file and symbol), so it stays small.
     """
-    rows = _vendor_rows(spark, path, symbol)
+    rows = _vendor_rows(spark, path, symbol, date_format)
     day = F.try_to_date(F.substring(F.trim("bar_date"), 1, 10), "yyyy-MM-dd")
     log = rows.groupBy("fetch_id", "symbol").agg(
         F.min(day).alias("range_start"), F.max(day).alias("range_end"),

@@ -1,4 +1,4 @@
-"""Readers for the stored tables: vendor downloads, raw bars, trades, instruments.
+"""Readers for the stored tables: vendor downloads, raw bars, trades, instruments, sessions, other vendors' files.
 
 Every reader takes the folder that holds the tables; no path is built in.
 """
@@ -12,7 +12,9 @@ from barforge.schema import (
     INSTRUMENTS,
     RAW_BARS,
     REQUIRED_BAR_COLUMNS,
+    SESSIONS,
     TICKS,
+    VENDOR_FILES,
     conform,
     require_columns,
 )
@@ -52,3 +54,13 @@ def read_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference rows of listed symbols, read with their explicit schema."""
     return spark.read.schema(INSTRUMENTS).parquet(table_path(tables_dir, "instruments"))
+
+
+def read_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trading calendar, read with its explicit schema."""
+    return spark.read.schema(SESSIONS).parquet(table_path(tables_dir, "sessions"))
+
+
+def read_vendor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other vendors' CSV files with their whole text, read with their explicit schema."""
+    return spark.read.schema(VENDOR_FILES).parquet(table_path(tables_dir, "vendor_files"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_bars", "downloads", "ticks", "instruments", "orders", "events")
+TABLES = ("raw_bars", "downloads", "ticks", "instruments", "orders", "events", "sessions")
 
 
 def duck(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -29,6 +29,11 @@ KEYS = {
     "summary_tables": ["symbol", "sheet", "metric"],
     "chart_series": ["symbol", "ts", "panel", "series"],
     "tick_price_ema": ["trade_id"],
+    "trading_hour_status": ["symbol", "hour"],
+    "quarantine_bad_trades": ["trade_id"],
+    "trade_feed_delays": ["venue", "day"],
+    "asset_class_index": ["asset_class", "ts"],
+    "gap_report": ["symbol", "first_missing"],
 }
 PER_SYMBOL = {"return_stats", "market_stats", "full_analysis", "kpis", "overall_trend",
               "annualized_volatility", "best_worst_month", "period_coverage", "approx_return_quantiles",

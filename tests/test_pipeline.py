@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from barforge.operators import history as H
 from barforge.operators import indicators as I
+from barforge.operators.bars import resample_bars
 from barforge.plans import pipeline
+from barforge.plans.layers import newest_version
 from barforge.schema import BAR_COLUMNS
 from barforge.sources.tables import read_downloads, read_raw_bars
 from tests.test_invariants import _close, _sorted
@@ -34,8 +36,9 @@ def test_daily_run_restart_gives_same_rows(spark, sf0001):
     full = _sorted(pipeline.run_daily(spark, sf0001, root))
     restarted = _sorted(pipeline.run_daily(spark, sf0001, root, restart=True))
     _close(full, restarted)
-    for part in ("raw", "clean", "features", "analysis/full_analysis", "dashboard/series", "reports"):
-        assert os.path.isdir(os.path.join(root, part)), part
+    for layer, part in (("raw", ""), ("clean", ""), ("features", ""), ("analysis", "full_analysis"),
+                        ("dashboard", "series"), ("reports", "")):
+        assert os.path.isfile(os.path.join(newest_version(spark, f"{root}/{layer}"), part, "_SUCCESS")), layer
 
 
 def test_restart_without_raw_layer_fails(spark, sf0001):
@@ -68,3 +71,22 @@ def test_run_from_vendor_csv_equals_run_from_tables(spark, sf0001):
     exported = spark.read.option("header", True).csv(os.path.join(root, "csv", "features"))
     assert exported.count() == from_csv.count()
     assert os.path.isdir(os.path.join(root, "reports"))
+
+
+def test_bars_outside_the_range_change_no_row(spark, sf0001, tmp_path):
+    """The range run over all downloads equals indicators over only the bars in range."""
+    start, end = "2021-03-10", "2023-07-05"
+    found = pipeline.run_range(spark, sf0001, str(tmp_path / "a"), start, end, "1wk")
+    history = H.bar_history(read_raw_bars(spark, sf0001), read_downloads(spark, sf0001))
+    inside = resample_bars(H.select_range(history, None, start, end), "1wk")
+    _close(_sorted(found), _sorted(I.all_indicators(inside).select(*found.columns)))
+    first, last = found.agg(F.min("ts"), F.max("ts")).first()
+    assert str(first) == "2021-03-08 00:00:00" and str(last) == "2023-07-03 00:00:00"
+    again = pipeline.run_range(spark, "/no/such/tables", str(tmp_path / "a"), start, end, "1wk", restart=True)
+    _close(_sorted(found), _sorted(again))
+
+
+def test_ranges_that_hold_nothing_and_unknown_intervals_are_refused(spark, sf0001, tmp_path):
+    for args in ({"start": "2024-01-02", "end": "2024-01-02"}, {"interval": "1h"}, {"end": "31/12/2024"}):
+        with pytest.raises(ValueError):
+            pipeline.run_range(spark, sf0001, str(tmp_path), **args)
