@@ -10,9 +10,9 @@ is its coverage, so a passage counts even when its parts appear in another order
 Items reach the tasks in blocks of at most ``block_bytes`` of text, so what is
 broadcast stays bounded however large the benchmark is.
 
-Defined results: null or empty texts match nothing; an item shorter than
-``seed_words`` is a leak where all of its words appear in a row; repeated
-documents each return their rows; without items the result is empty.
+Defined results: null or empty texts match nothing; an item of fewer than
+``MIN_WORDS`` words, which any text may hold by chance, is a leak only where it is the
+whole document; repeated documents each return their rows; without items the result is empty.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.tables import row_key
+from barforge.llm.tables import row_key, without_rows
 from barforge.llm.words import grams, word_chunks
 
-SEED_WORDS = 5
+SEED_WORDS, MIN_WORDS = 5, 8
 MIN_COVERAGE = 0.6
 
 
@@ -62,29 +62,32 @@ def tiled_words(item: np.ndarray, text: np.ndarray, starts: list[tuple[int, int]
 
 
 class SeedIndex:
-    """Items of one block with their seeds, by seed length (short items are one seed)."""
+    """Items of one block with their seeds, by seed length; an item of too few words is one seed, and marked as whole."""
 
     def __init__(self, ids: list, texts: pa.Array, size: int):
         self.ids, self.items, self.size = ids, [], size
         for chunk in word_chunks(texts, lower=True):
             self.items += [chunk.hashes[lo:hi] for lo, hi in zip(chunk.rows[:-1], chunk.rows[1:])]
         self.tables = {}
-        for length in sorted({min(size, len(x)) for x in self.items} - {0}):
-            own = [(k, grams(x, length)) for k, x in enumerate(self.items) if min(size, len(x)) == length]
+        kinds = [(len(x), True) if len(x) < MIN_WORDS else (min(size, len(x)), False) for x in self.items]
+        for length, whole in sorted(set(kinds) - {(0, True)}):
+            own = [(k, grams(x, length)) for k, x in enumerate(self.items) if kinds[k] == (length, whole)]
             seeds = np.concatenate([g for _, g in own])
             item = np.concatenate([np.full(len(g), k) for k, g in own])
             place = np.concatenate([np.arange(len(g)) for _, g in own])
             order = np.argsort(seeds, kind="stable")
-            self.tables[length] = seeds[order], item[order], place[order]
+            self.tables[length, whole] = seeds[order], item[order], place[order]
 
     def leaks(self, chunk, min_coverage: float) -> Iterator[tuple[int, int, int]]:
         """(row, item, covered words) of every document of the chunk that holds enough of an item."""
         row_of = chunk.row_of_word()
-        for length, (seeds, items, places) in self.tables.items():
+        for (length, whole), (seeds, items, places) in self.tables.items():
             every = grams(chunk.hashes, length)
             first = np.searchsorted(seeds, every)
             found = np.flatnonzero(seeds[np.minimum(first, len(seeds) - 1)] == every)
             found = found[row_of[found] == row_of[found + length - 1]]
+            if whole:
+                found = found[np.diff(chunk.rows)[row_of[found]] == length]
             pairs: dict[tuple[int, int], list[tuple[int, int]]] = {}
             for at in found:
                 row, here = int(row_of[at]), int(at - chunk.rows[row_of[at]])
@@ -142,5 +145,4 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: floa
     """The documents that hold no benchmark item; a row is kept unless its own text leaks, whatever rows share its id."""
     key = row_key("doc_id", "text")
     leaks = benchmark_leaks(documents.select(key.alias("doc_id"), "text"), benchmark, min_coverage)
-    leaked = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return documents.join(leaked, key == F.col("leaked"), "left_anti")
+    return without_rows(documents, key, leaks.select("doc_id"))

@@ -6,11 +6,12 @@ import re
 from html import unescape
 from typing import NamedTuple
 
+# Every alternative consumes what it has looked at, so reading takes time in proportion to the page.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)\b.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?P<open>\Z))"
+    r"|<[!?/][^>]*+(?:>|(?P<cut>\Z))"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -31,6 +32,9 @@ PART_WORDS = frozenset("area bar block box button buttons container link links l
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
+MAX_DEPTH = 512  # elements nested deeper count as parts of the one that holds them
+
+
 class Block(NamedTuple):
     """Text between two block-level tags: its container's path, and whether page chrome holds it.
 
@@ -48,6 +52,7 @@ class _Element(NamedTuple):
     path: str
     article: str
     chrome: bool
+    holder: _Element | None = None  # the nearest block-level element around an inline one
 
 
 def _names_chrome(name: str) -> bool:
@@ -75,15 +80,15 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
         chrome = chrome or named or not words.isdisjoint(CHROME_WORDS)
         if not parent.article and tag != "article":
             chrome = chrome or tag == "header" or not words.isdisjoint(HEADER_WORDS)
-    return _Element(tag, f"{parent.path}/{label}", article, chrome)
+    return _Element(tag, f"{parent.path}/{label}", article, chrome, (parent.holder or parent) if tag in INLINE else None)
 
 
 def read_page(html: str | None) -> tuple[list[str], list[Block]]:
     """The paths of the page's block-level tags and its text blocks, both in page order.
 
     White space inside a block becomes one space; character references are
-    decoded; raw-text elements and comments are left out. Tags left open are
-    closed by the end of what holds them.
+    decoded; raw-text elements and comments are left out. Elements left open are
+    closed by the end of what holds them; a tag that never ends is text.
     """
     root = _Element("", "", "", False)
     stack, tags, blocks, text = [root], [], [], []
@@ -96,13 +101,13 @@ def read_page(html: str | None) -> tuple[list[str], list[Block]]:
                 blocks.append(Block(holder.path, words, holder.article, holder.chrome))
 
     def holder() -> _Element:
-        return next((e for e in reversed(stack) if e.tag not in INLINE), root)
+        return stack[-1].holder or stack[-1]
 
     for m in _TOKEN.finditer(html or ""):
-        if m["text"]:
+        if m["text"] or m["open"] is not None or m["cut"] is not None:
             if stack[-1].chrome and not holder().chrome:
                 continue  # an inline advert or button within running text
-            text.append(m["text"])
+            text.append(m[0])
             continue
         tag = m["tag"]
         if not tag:
@@ -114,7 +119,7 @@ def read_page(html: str | None) -> tuple[list[str], list[Block]]:
             if m["close"]:
                 if stack[-1].tag == tag:
                     stack.pop()
-            elif tag not in VOID:
+            elif tag not in VOID and len(stack) < MAX_DEPTH:
                 stack.append(_open(tag, m["attrs"], stack[-1]))
             continue
         finish(holder())
@@ -125,7 +130,8 @@ def read_page(html: str | None) -> tuple[list[str], list[Block]]:
         elif tag not in VOID:
             while stack[-1].tag in INLINE or stack[-1].tag == "p" or stack[-1].tag == tag == "li":
                 stack.pop()
-            stack.append(_open(tag, m["attrs"], stack[-1]))
+            if len(stack) < MAX_DEPTH:
+                stack.append(_open(tag, m["attrs"], stack[-1]))
             tags.append(stack[-1].path)
     finish(holder())
     return tags, blocks

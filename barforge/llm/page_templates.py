@@ -10,7 +10,9 @@ their paths, valid classes nest into one template. What lies between template
 tokens are slots, and the slot with the most text that is not template is the
 host's main slot.
 
-A page's text is what its best slot holds without the text of the template. The
+A page's text is what its best slot holds without the text of the template, but with
+headings that the pages share and that stand above text of their own, and with what
+stands beside the slot in the element around it. The
 slot with the most text is the best; text in the host's main slot, and text that
 the page marks as ``article`` or ``main``, counts ``HINT`` times. Such an element
 is one slot with all its sections. Menus, headers, footers, sidebars, notices,
@@ -32,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.page_markup import Block, read_page
+from barforge.llm.page_markup import HEADINGS, Block, read_page
 from barforge.llm.tables import stored
 from barforge.llm.url_reputation import url_host
 
@@ -119,16 +121,36 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return slots.join(texts, "host", "full")
 
 
+def is_heading(block: Block) -> bool:
+    return block.path.rpartition("/")[2].partition(".")[0] in HEADINGS
+
+
 def main_text(html: str | None, template_texts: set[int], main_slot: int | None) -> str:
-    _, blocks = read_page(html)
-    blocks = [b for b in blocks if not b.chrome and _code(b.path, b.text) not in template_texts]
+    blocks = [b for b in read_page(html)[1] if not b.chrome]
+    own = [_code(b.path, b.text) not in template_texts for b in blocks]
     slots = Counter()
-    for b in blocks:
-        slots[slot_of(b)] += weight(b)
+    for b, of_page in zip(blocks, own):
+        if of_page:
+            slots[slot_of(b)] += weight(b)
     if not slots:
         return ""
     home = max(slots, key=lambda s: slots[s] * (HINT if _code(s) == main_slot else 1))
-    return "\n".join(b.text for b in blocks if slot_of(b) == home or f"{b.path}/".startswith(f"{home}/"))
+    # A title or first lines may stand beside the element that holds the body; straight below the page only a title does.
+    around = home.rpartition("/")[0] if all(b.article != home for b in blocks) else None
+    top = around is not None and around.rpartition("/")[2].partition(".")[0] in ("", "html", "body")
+    kept, headings, passed = [], [], False
+    for b, of_page in zip(blocks, own):
+        inside = slot_of(b) == home or f"{b.path}/".startswith(f"{home}/")
+        if of_page and (inside or slot_of(b) == around and (is_heading(b) or not top)):
+            kept += [*headings, b.text]
+            headings = []
+        elif inside and is_heading(b):
+            # Pages of a host share headings such as "Results": one stays if text of this page follows below it.
+            headings = [b.text] if passed else [*headings, b.text]
+            passed = False
+        else:
+            passed = True
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*(F.col(c).isNull() for c in columns), *columns)
 
 
+def without_rows(rows: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not among the values of ``rejected``, a table of one column, whatever names ``rows`` has."""
+    name = "_" * (1 + max(map(len, rows.columns)))  # longer than any other name
+    return rows.join(rejected.distinct().toDF(name), key == F.col(name), "left_anti")
+
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
