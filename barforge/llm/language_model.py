@@ -1,15 +1,17 @@
 """Log-bilinear language model trained with noise-contrastive estimation.
 
-Spark counts all words of the training documents. The ``TARGETS - 1`` most
-frequent words are classes of their own, all others share one class, inside
-which a word has its smoothed unigram share. The class of a word is predicted
-from the words before it: each has a vector, scaled by its distance, and their
-sum is compared with every class vector. Each task trains on all its documents
-from one start and the results are averaged, weighted by words. Scoring takes
-normalised log-probabilities from batched matrix products.
-
-Only words with a share of at least ``1 / FREQUENT`` of all training words are
-sent to every task, so at most ``FREQUENT`` words; the counts of others are joined.
+Spark counts all words of the training documents. Every word with a share of at
+least ``1 / (VOCABULARY * cube root of all words)`` is told apart by the model, so its vocabulary
+grows with the corpus but stays small enough to send to every task. Words are put into
+classes of equal share, by frequency. The model predicts the class of the next word
+and then the word within its class. Both have vectors; they are compared with the sum of
+the vectors of the words before, each scaled by its distance. All rarer words form one
+more class, inside which a word has its smoothed unigram share from the joined counts.
+
+Documents are dealt to rounds and shards by a hash, however the table is split. In
+each round every shard goes on from the same parameters with its own documents, and
+the results are averaged by words. A shard is large compared with the model, so moving
+parameters costs little. Scoring takes normalised log-probabilities from matrix products.
 
 Defined results: a null or empty text is the end token alone; repeated rows each
 return a row; without training documents every word has the same probability.
@@ -17,7 +19,10 @@ return a row; without training documents every word has the same probability.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +33,10 @@ from barforge.llm.quality_classifier import held_out
 from barforge.llm.tables import stored
 from barforge.llm.words import Chunk, signed, word_chunks
 
-FREQUENT, TARGETS, CONTEXTS, REACH, WIDTH = 50_000, 256, 4096, 4, 16
-NOISE, BATCH, RATE, SMOOTHING = 32, 4096, 0.05, 0.1
+VOCABULARY, REACH, WIDTH = 600, 4, 16
+CLASS_NOISE, WORD_NOISE, BATCH, RATE, SMOOTHING = 32, 4, 2048, 0.1, 0.1
+ROUNDS, SHARD_WORDS, SHARD_SIZE = 3, 1 << 19, 32  # a shard has SHARD_WORDS words a round, or SHARD_SIZE for each of the model
+PARAMETERS_A_ROW, STRETCH = 1 << 16, 1 << 15
 END = np.uint64(1)
 
 
@@ -50,123 +57,210 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 class Model:
-    """Vocabulary of frequent words, most frequent first, and the parameters of the class predictor."""
+    """The vocabulary, most frequent word first and all rarer words last, its classes and the parameters."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
         order = np.argsort(words)
         self.words, self.ranks, self.counts = words[order], order, counts
         self.total, self.scale = total, total + SMOOTHING * (distinct + 1)
-        top = counts[:TARGETS - 1]
-        self.rest = total - top.sum() + SMOOTHING * (distinct - len(top) + 1)
-        share = np.append(top + SMOOTHING, np.zeros(TARGETS - 1 - len(top)) + 1e-9)
-        share = np.append(share, self.rest)
-        self.noise = share / share.sum()
+        self.other = n = len(counts)
+        self.rest = total - counts.sum() + SMOOTHING * (distinct - n + 1)
+        weight = counts + SMOOTHING
+        middle = (np.cumsum(weight) - weight / 2) / max(weight.sum(), 1)
+        classes = np.unique(np.floor(middle * np.sqrt(n)), return_inverse=True)[1]
+        self.class_of = np.append(classes, classes.max(initial=-1) + 1)  # rarer words are the last class
+        self.first = np.flatnonzero(np.diff(self.class_of, prepend=-1, append=-1))
+        weight = np.append(weight, self.rest)
+        self.upto = np.append(0, np.cumsum(weight / weight.sum()))
+        self.class_share = np.diff(self.upto[self.first])
+        word_share = np.diff(self.upto) / self.class_share[self.class_of]
         start = np.random.default_rng(5)
-        self.parameters = [start.normal(0, 0.1, (CONTEXTS + 1, WIDTH)).astype(np.float32),
-                           np.ones((REACH, WIDTH), np.float32), np.zeros((TARGETS, WIDTH), np.float32),
-                           np.log(self.noise).astype(np.float32)]
-        self.squares = [np.full_like(p, 1.0) for p in self.parameters]
+        self.vectors = start.normal(0, 0.1, (n + 1, WIDTH)).astype(np.float32)
+        self.places = np.ones((REACH, WIDTH), np.float32)
+        # The last column of output vectors is the bias.
+        self.classes = np.zeros((len(self.class_share), WIDTH + 1), np.float32)
+        self.classes[:, -1] = np.log(self.class_share)
+        self.outputs = np.zeros((n + 1, WIDTH + 1), np.float32)
+        self.outputs[:, -1] = self.word_level = np.log(word_share)
+
+    def parameters(self) -> list[np.ndarray]:
+        return [self.vectors, self.places, self.classes, self.outputs]
+
+    def with_parameters(self, flat: np.ndarray) -> Model:
+        """The same model with other parameters, all in one row."""
+        new, at = copy.copy(self), 0
+        for name in ("vectors", "places", "classes", "outputs"):
+            old = getattr(self, name)
+            setattr(new, name, flat[at:at + old.size].reshape(old.shape))
+            at += old.size
+        return new
 
     def rank(self, found: np.ndarray) -> np.ndarray:
-        """Place of each token among the frequent words, or -1."""
+        """Place of each token in the vocabulary; rarer words share the last one."""
         if not len(self.words):
-            return np.full(len(found), -1)
+            return np.zeros(len(found), np.int64)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, self.ranks[at], -1)
+        return np.where(self.words[at] == found, self.ranks[at], self.other)
 
-    def batches(self, ranks: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Slices of tokens with their classes and the words before them."""
-        targets = np.where((ranks < 0) | (ranks >= TARGETS - 1), TARGETS - 1, ranks)
-        known = np.where((ranks < 0) | (ranks >= CONTEXTS), CONTEXTS, ranks)
+    def contexts(self, ranks: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The ``REACH`` words before each token of its own row; -1 before its beginning."""
         place = np.arange(len(ranks)) - np.repeat(rows[:-1], np.diff(rows))
-        before = np.full((len(ranks), REACH), CONTEXTS)
+        before = np.full((len(ranks), REACH), -1)
         for k in range(1, REACH + 1):
             inside = np.flatnonzero(place >= k)
-            before[inside, k - 1] = known[inside - k]
-        for lo in range(0, len(ranks), BATCH):
-            part = slice(lo, lo + BATCH)
-            yield part, targets[part], before[part]
+            before[inside, k - 1] = ranks[inside - k]
+        return before
 
     def guesses(self, before: np.ndarray) -> np.ndarray:
-        """The predicted vector of each token: the vectors of the words before it, scaled by distance."""
-        vectors, places = self.parameters[:2]
-        return sum((vectors * places[k]).take(before[:, k], 0) for k in range(REACH))
-
-    def train(self, targets: np.ndarray, before: np.ndarray, rng: np.random.Generator) -> None:
-        """One step of noise-contrastive estimation; a batch shares its noise words."""
-        vectors, places, classes, bias = self.parameters
-        noise = np.searchsorted(np.cumsum(self.noise), rng.random(NOISE)).clip(0, TARGETS - 1)
-        guess, own = self.guesses(before), classes.take(targets, 0)
-        level = np.log(NOISE * self.noise).astype(np.float32)
-        hit = 1 / (1 + np.exp((guess * own).sum(1) + bias[targets] - level[targets]))
-        miss = -1 / (1 + np.exp(-(guess @ classes[noise].T + bias[noise] - level[noise])))
-        back = hit[:, None] * own + miss @ classes[noise]
-        steps = [np.zeros_like(p) for p in self.parameters]
-        add_rows(steps[2], targets, hit[:, None] * guess)
-        steps[3][:] = np.bincount(targets, hit, TARGETS)
-        np.add.at(steps[2], noise, miss.T @ guess)
-        np.add.at(steps[3], noise, miss.sum(0))
-        for k in range(REACH):
-            sums = np.zeros_like(vectors)
-            add_rows(sums, before[:, k], back)
-            steps[1][k] = (sums * vectors).sum(0)
-            steps[0] += sums * places[k]
-        steps[0][CONTEXTS] = 0
-        for values, step, past in zip(self.parameters, steps, self.squares):  # Adagrad
-            past += step * step
-            values += np.float32(RATE) * step / np.sqrt(past)
-
-    def class_logs(self, targets: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 probability of each class, normalised over all classes."""
-        energy = self.guesses(before) @ self.parameters[2].T + self.parameters[3]
-        energy -= energy.max(1, keepdims=True)
-        chosen = energy[np.arange(len(targets)), targets]
-        return (chosen - np.log(np.exp(energy, out=energy).sum(1))) / np.log(10)
-
-
-def add_rows(totals: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the total of its key."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    totals[keys[first]] += np.add.reduceat(rows[order], first)
+        """The predicted vector of each token, with a one for the bias."""
+        found = np.ones((len(before), WIDTH + 1), np.float32)
+        vectors = self.vectors[before] * (before >= 0)[:, :, None]
+        found[:, :-1] = np.einsum("bkw,kw->bw", vectors, self.places)
+        return found
+
+    def log_shares(self, ranks: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 probability of each token, normalised over classes and over the words of its class."""
+        guess, own = self.guesses(before), self.class_of[ranks]
+        logs = chosen_log(guess @ self.classes.T, own)
+        order = np.argsort(own, kind="stable")
+        cuts = np.searchsorted(own[order], np.arange(len(self.first)))
+        for c in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.first) > 1)):
+            at, lo, hi = order[cuts[c]:cuts[c + 1]], self.first[c], self.first[c + 1]
+            logs[at] += chosen_log(guess[at] @ self.outputs[lo:hi].T, ranks[at] - lo)
+        return logs / np.log(10)
+
+
+def chosen_log(energy: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log of the softmax of each row at its chosen column."""
+    energy -= energy.max(1, keepdims=True)
+    own = energy[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(energy, out=energy).sum(1))
+
+
+class Trainer:
+    """Noise-contrastive estimation with Adagrad, from a model's parameters."""
+
+    def __init__(self, model: Model, seed: int):
+        self.model, self.rng = copy.copy(model), np.random.default_rng(seed)
+        self.model.vectors, self.model.places, self.model.classes, self.model.outputs = map(np.copy, model.parameters())
+        self.squares = [np.ones_like(p) for p in model.parameters()]
+
+    def step(self, ranks: np.ndarray, before: np.ndarray) -> None:
+        """One batch: the class of each word against classes drawn for the batch, the word against others of its class."""
+        m = self.model
+        guess, own = m.guesses(before), m.class_of[ranks]
+        drawn = (np.searchsorted(m.upto[m.first], self.rng.random(CLASS_NOISE), "right") - 1).clip(0, len(m.classes) - 1)
+        level = np.log(CLASS_NOISE * m.class_share).astype(np.float32)
+        mine, noise = m.classes[own], m.classes[drawn]
+        hit = 1 / (1 + np.exp((guess * mine).sum(1) - level[own]))
+        miss = -1 / (1 + np.exp(level[drawn] - guess @ noise.T))
+        back = hit[:, None] * mine + miss @ noise
+        keys = np.concatenate([own, drawn])
+        change = np.concatenate([hit[:, None] * guess, miss.T @ guess])
+
+        inner = np.flatnonzero(np.diff(m.first)[own] > 1)
+        lo, hi = m.upto[m.first[own[inner]]], m.upto[m.first[own[inner] + 1]]
+        others = np.searchsorted(m.upto, lo[:, None] + (hi - lo)[:, None] * self.rng.random((len(inner), WORD_NOISE)), "right") - 1
+        words = np.concatenate([ranks[inner, None], others.clip(m.first[own[inner], None], m.first[own[inner] + 1, None] - 1)], 1)
+        vectors, here = m.outputs[words], guess[inner]
+        apart = np.einsum("bkw,bw->bk", vectors, here) - np.log(WORD_NOISE) - m.word_level[words]
+        pull = -1 / (1 + np.exp(-apart))
+        pull[:, 0] += 1
+        pull = pull.astype(np.float32)
+        back[inner] += np.einsum("bk,bkw->bw", pull, vectors)
+        self.update(3, words.ravel(), (pull[:, :, None] * here[:, None, :]).reshape(-1, WIDTH + 1))
+        self.update(2, keys, change)
+        back = back[:, :-1]
+        known = before >= 0
+        self.update(0, before[known], (back[:, None, :] * m.places)[known])
+        self.update(1, np.arange(REACH), np.einsum("bkw,bw->kw", m.vectors[before] * known[:, :, None], back))
+
+    def update(self, part: int, keys: np.ndarray, rows: np.ndarray) -> None:
+        """Move the rows named by ``keys`` by their summed gradients."""
+        if not len(keys):
+            return
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        total, at = np.add.reduceat(rows[order], first), keys[first]
+        self.squares[part][at] += total * total
+        self.model.parameters()[part][at] += np.float32(RATE) * total / np.sqrt(self.squares[part][at])
 
 
 def trained(documents: DataFrame, model: Model) -> Model:
-    """Train on every document; tasks start alike and their parameters are averaged by words, summed by Spark."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    """Train on every document, in rounds; between them the parameters of all shards are averaged by words."""
+    words = max(SHARD_WORDS, SHARD_SIZE * len(model.outputs))
+    shards = max(1, -(-model.total // (ROUNDS * words)))
+    dealt = documents.select("text", F.xxhash64("doc_id", "text").alias("place"))
+    dealt = dealt.withColumn("round", F.pmod("place", F.lit(ROUNDS))).withColumn(
+        "shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
+
+    for number in range(ROUNDS):
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+
+        def code(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ranks = []
+                for chunk in word_chunks(batch.column(2), lower=True):
+                    found, rows = tokens(chunk)
+                    ranks += [r.tobytes() for r in np.split(shared.value.rank(found).astype(np.int32), rows[1:-1])]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ranks, pa.binary())], ["shard", "place", "ranks"])
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for shard, documents in by_shard(batches):
+                trainer, seen = Trainer(shared.value, shard), 0
+                for ranks, rows in together(documents):
+                    before = trainer.model.contexts(ranks, rows)
+                    for lo in range(0, len(ranks), BATCH):
+                        trainer.step(ranks[lo:lo + BATCH], before[lo:lo + BATCH])
+                    seen += len(ranks)
+                flat = np.concatenate([p.ravel() for p in trainer.model.parameters()])
+                parts = [flat[lo:lo + PARAMETERS_A_ROW].tobytes() for lo in range(0, len(flat), PARAMETERS_A_ROW)]
+                for part, values in enumerate(parts):
+                    yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([seen]), pa.array([values])],
+                                                     ["part", "seen", "parameters"])
+
+        coded = (dealt.where(F.col("round") == number).select("shard", "place", "text")
+                 .mapInArrow(code, "shard int, place long, ranks binary"))
+        learned = coded.repartition("shard").sortWithinPartitions("shard", "place").mapInArrow(
+            learn, "part long, seen long, parameters binary")
+        means = learned.groupBy("part").applyInArrow(mean, "part long, parameters binary").toArrow().sort_by("part")
+        if len(means):
+            flat = np.concatenate([np.frombuffer(p.as_buffer(), np.float32) for p in means["parameters"]])
+            model = model.with_parameters(flat)
+    return model
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import copy
 
-        own, rng, seen = copy.deepcopy(shared.value), np.random.default_rng(11), 0
-        for batch in batches:
-            for chunk in word_chunks(batch.column(0), lower=True):
-                found, rows = tokens(chunk)
-                for _, targets, before in own.batches(own.rank(found), rows):
-                    own.train(targets, before, rng)
-                seen += len(found)
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(own.parameters)), pa.int32()), pa.array([seen] * len(own.parameters), pa.int64()),
-                 pa.array([(p.astype(np.float64) * seen).tobytes() for p in own.parameters], pa.binary())],
-                ["part", "seen", "total"])
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """The documents of each shard, one after another; rows come sorted by shard."""
+    rows = ((shard, np.frombuffer(ranks.as_buffer(), np.int32)) for batch in batches
+            for shard, ranks in zip(batch.column(0).to_pylist(), batch.column(2)))
+    for shard, group in groupby(rows, key=itemgetter(0)):
+        yield shard, (ranks for _, ranks in group)
 
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = 0, 0.0
-        for batch in batches:
-            seen += sum(batch.column("seen").to_pylist())
-            total = total + sum(np.frombuffer(t.as_buffer()) for t in batch.column("total"))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int32()), pa.array([seen], pa.int64()), pa.array([(total / seen).tobytes()])],
-            ["part", "seen", "total"])
-
-    schema = "part int, seen long, total binary"
-    means = documents.select("text").mapInArrow(learn, schema).groupBy("part").applyInArrow(add, schema).toArrow()
-    for part, mean in zip(means["part"].to_pylist(), means["total"].to_pylist()):
-        shape = model.parameters[part].shape
-        model.parameters[part] = np.frombuffer(mean).astype(np.float32).reshape(shape)
-    return model
+
+def together(documents: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents joined into stretches of many batches, with the first word of each and the end of the last."""
+    held, words = [], 0
+    for ranks in documents:
+        held.append(ranks)
+        words += len(ranks)
+        if words >= STRETCH:
+            yield np.concatenate(held), np.cumsum([0, *map(len, held)])
+            held, words = [], 0
+    if held:
+        yield np.concatenate(held), np.cumsum([0, *map(len, held)])
+
+
+def mean(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of one part of the parameters over all shards, weighted by their words."""
+    seen, total = 0, 0.0
+    for batch in batches:
+        for words, values in zip(batch.column("seen").to_pylist(), batch.column("parameters")):
+            seen += words
+            total = total + words * np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([(total / seen).astype(np.float32).tobytes()])],
+                                     ["part", "parameters"])
 
 
 def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -175,7 +269,8 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     learning = documents.where(~F.col("held_out"))
     counts = stored(count_words(learning), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("c") * FREQUENT >= total).orderBy(F.desc("c"), "token").toArrow()
+    bound = VOCABULARY * max(total, 1) ** (1 / 3)  # no more words can have such a share
+    frequent = counts.where(F.col("c") * bound >= total).orderBy(F.desc("c"), "token").toArrow()
     model = trained(learning, Model(frequent["token"].to_numpy().view(np.uint64), frequent["c"].to_numpy(), total,
                                     distinct))
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -183,17 +278,18 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         unigram = np.append(np.log10((model.counts + SMOOTHING) / model.scale), 0.0)
+        expected = np.append(unigram[:-1], np.log10(model.rest / model.scale))
         for batch in batches:
             parts = []
             for chunk in word_chunks(batch.column(1), lower=True):
                 found, rows = tokens(chunk)
                 ranks = model.rank(found)
-                logs = np.concatenate([model.class_logs(t, b) for _, t, b in model.batches(ranks, rows)])
-                common = (ranks >= 0) & (ranks < TARGETS - 1)
-                base = unigram[ranks]
-                gain = np.where(common, logs - base, logs + np.log10(model.scale / model.rest))
+                before = model.contexts(ranks, rows)
+                logs = np.concatenate([model.log_shares(ranks[lo:lo + STRETCH], before[lo:lo + STRETCH])
+                                       for lo in range(0, len(ranks), STRETCH)])
+                base, gain = unigram[ranks], logs - expected[ranks]
                 cut = rows[:-1]
-                rare = ranks < 0
+                rare = ranks == model.other
                 owner = np.repeat(np.arange(len(chunk)), np.diff(rows))[rare]
                 ends = np.searchsorted(owner, np.arange(1, len(chunk)))
                 parts.append((np.diff(rows), np.add.reduceat((~rare).astype(np.int64), cut),
