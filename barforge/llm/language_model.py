@@ -33,8 +33,8 @@ from barforge.llm.quality_classifier import held_out
 from barforge.llm.tables import stored
 from barforge.llm.words import Chunk, signed, word_chunks
 
-VOCABULARY, REACH, WIDTH = 600, 4, 16
-CLASS_NOISE, WORD_NOISE, BATCH, RATE, SMOOTHING = 32, 4, 2048, 0.1, 0.1
+VOCABULARY, REACH, WIDTH = 100, 4, 8
+CLASS_NOISE, WORD_NOISE, BATCH, RATE, SMOOTHING = 32, 1, 4096, 0.1, 0.1
 ROUNDS, SHARD_WORDS, SHARD_SIZE = 3, 1 << 19, 32  # a shard has SHARD_WORDS words a round, or SHARD_SIZE for each of the model
 PARAMETERS_A_ROW, STRETCH = 1 << 16, 1 << 15
 END = np.uint64(1)
@@ -132,8 +132,10 @@ class Model:
 
 def chosen_log(energy: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log of the softmax of each row at its chosen column."""
-    energy -= energy.max(1, keepdims=True)
     own = energy[np.arange(len(chosen)), chosen]
+    if energy.max(initial=0) > 80:  # beyond what a float can hold as a power
+        top = energy.max(1, keepdims=True)
+        energy, own = energy - top, own - top[:, 0]
     return own - np.log(np.exp(energy, out=energy).sum(1))
 
 
@@ -177,14 +179,11 @@ class Trainer:
 
     def update(self, part: int, keys: np.ndarray, rows: np.ndarray) -> None:
         """Move the rows named by ``keys`` by their summed gradients."""
-        if not len(keys):
-            return
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.diff(keys, prepend=-1))
-        total, at = np.add.reduceat(rows[order], first), keys[first]
+        size = len(self.squares[part])
+        at = np.flatnonzero(np.bincount(keys, minlength=size))
+        total = np.stack([np.bincount(keys, column, size)[at] for column in rows.T], 1)
         self.squares[part][at] += total * total
-        self.model.parameters()[part][at] += np.float32(RATE) * total / np.sqrt(self.squares[part][at])
+        self.model.parameters()[part][at] += RATE * total / np.sqrt(self.squares[part][at])
 
 
 def trained(documents: DataFrame, model: Model) -> Model:
