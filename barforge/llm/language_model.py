@@ -34,6 +34,7 @@ from barforge.llm.tables import stored
 from barforge.llm.words import Chunk, signed, word_chunks
 
 VOCABULARY, REACH, WIDTH = 100, 4, 8
+COUNTED = 8  # times as many words are sent with their counts, which saves most of the join
 CLASS_NOISE, WORD_NOISE, BATCH, RATE, SMOOTHING = 32, 1, 4096, 0.1, 0.1
 ROUNDS, SHARD_WORDS, SHARD_SIZE = 3, 1 << 19, 32  # a shard has SHARD_WORDS words a round, or SHARD_SIZE for each of the model
 PARAMETERS_A_ROW, STRETCH = 1 << 16, 1 << 15
@@ -57,13 +58,18 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 class Model:
-    """The vocabulary, most frequent word first and all rarer words last, its classes and the parameters."""
+    """The vocabulary, most frequent word first and all rarer words last, its classes and the parameters.
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+    ``words`` may go on with words beyond the vocabulary, of which only the counts are of use.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, vocabulary: int):
         order = np.argsort(words)
-        self.words, self.ranks, self.counts = words[order], order, counts
+        self.words, self.order = words[order], order
         self.total, self.scale = total, total + SMOOTHING * (distinct + 1)
-        self.other = n = len(counts)
+        self.unigram = np.log10((counts + SMOOTHING) / self.scale)
+        self.other = n = vocabulary
+        counts = counts[:n]
         self.rest = total - counts.sum() + SMOOTHING * (distinct - n + 1)
         weight = counts + SMOOTHING
         middle = (np.cumsum(weight) - weight / 2) / max(weight.sum(), 1)
@@ -95,12 +101,16 @@ class Model:
             at += old.size
         return new
 
-    def rank(self, found: np.ndarray) -> np.ndarray:
-        """Place of each token in the vocabulary; rarer words share the last one."""
+    def place(self, found: np.ndarray) -> np.ndarray:
+        """Place of each token among the words by frequency; all that are not there share the place after the last."""
         if not len(self.words):
             return np.zeros(len(found), np.int64)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, self.ranks[at], self.other)
+        return np.where(self.words[at] == found, self.order[at], len(self.words))
+
+    def rank(self, found: np.ndarray) -> np.ndarray:
+        """Place of each token in the vocabulary; rarer words share the last one."""
+        return np.minimum(self.place(found), self.other)
 
     def contexts(self, ranks: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The ``REACH`` words before each token of its own row; -1 before its beginning."""
@@ -269,26 +279,28 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     counts = stored(count_words(learning), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     bound = VOCABULARY * max(total, 1) ** (1 / 3)  # no more words can have such a share
-    frequent = counts.where(F.col("c") * bound >= total).orderBy(F.desc("c"), "token").toArrow()
-    model = trained(learning, Model(frequent["token"].to_numpy().view(np.uint64), frequent["c"].to_numpy(), total,
-                                    distinct))
+    frequent = counts.where(F.col("c") * bound * COUNTED >= total).orderBy(F.desc("c"), "token").toArrow()
+    often = frequent["c"].to_numpy()
+    model = trained(learning, Model(frequent["token"].to_numpy().view(np.uint64), often, total, distinct,
+                                    int((often * bound >= total).sum())))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        unigram = np.append(np.log10((model.counts + SMOOTHING) / model.scale), 0.0)
-        expected = np.append(unigram[:-1], np.log10(model.rest / model.scale))
+        unigram = np.append(model.unigram, 0.0)
+        expected = np.append(unigram[:model.other], np.log10(model.rest / model.scale))
         for batch in batches:
             parts = []
             for chunk in word_chunks(batch.column(1), lower=True):
                 found, rows = tokens(chunk)
-                ranks = model.rank(found)
+                places = model.place(found)
+                ranks = np.minimum(places, model.other)
                 before = model.contexts(ranks, rows)
                 logs = np.concatenate([model.log_shares(ranks[lo:lo + STRETCH], before[lo:lo + STRETCH])
                                        for lo in range(0, len(ranks), STRETCH)])
-                base, gain = unigram[ranks], logs - expected[ranks]
+                base, gain = unigram[places], logs - expected[ranks]
                 cut = rows[:-1]
-                rare = ranks == model.other
+                rare = places == len(model.words)
                 owner = np.repeat(np.arange(len(chunk)), np.diff(rows))[rare]
                 ends = np.searchsorted(owner, np.arange(1, len(chunk)))
                 parts.append((np.diff(rows), np.add.reduceat((~rare).astype(np.int64), cut),

@@ -55,7 +55,7 @@ def test_scores_in_one_and_in_many_parts(spark, texts):
 def test_shares_of_all_words_add_up_to_one(size):
     rng = np.random.default_rng(size)
     counts = np.sort(rng.integers(3, 1000, size))[::-1]
-    model = Model(np.arange(size).astype(np.uint64), counts, int(counts.sum()) + 500, size + 200)
+    model = Model(np.arange(size).astype(np.uint64), counts, int(counts.sum()) + 500, size + 200, size)
     flat = np.concatenate([p.ravel() for p in model.parameters()])
     model = model.with_parameters(flat + rng.normal(0, 0.5, len(flat)).astype(np.float32))
     before = np.tile(rng.integers(-1, size + 1, 4), (size + 1, 1))
