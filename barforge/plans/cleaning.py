@@ -9,8 +9,8 @@ from barforge.operators import cleaning as C
 from barforge.operators import history as H
 from barforge.operators.universe import download_audit as audit_downloads
 from barforge.operators.universe import history_gaps
-from barforge.plans.layers import (BUCKET, layer_exists, layer_path, new_version, publish_layer, read_layer, symbol_bucket,
-                                   write_buckets, write_layer)
+from barforge.plans.layers import (BUCKET, layer_exists, layer_path, new_version, publish_layer, read_layer, read_newest,
+                                   symbol_bucket, versions, write_buckets, write_layer)
 from barforge.session import shared_dir
 from barforge.schema import CLEAN_BARS, RAW_BARS
 from barforge.sources.csv_files import read_bar_files, read_table_csv, write_table_csv
@@ -133,20 +133,38 @@ def merge_into_history(spark: SparkSession, raw: DataFrame, downloads: DataFrame
     return read_layer(spark, path).drop(BUCKET)
 
 
-def history_path(spark: SparkSession, tables_dir: str, job: str = "upsert_bar_history") -> str:
-    return layer_path(spark, tables_dir, job, "history")
+def not_merged(spark: SparkSession, downloads: DataFrame, root: str) -> DataFrame:
+    """The downloads that the history below ``root`` does not hold yet, fixed so that later steps see the same ones."""
+    done = f"{root}/merged_downloads"
+    shared_dir(spark)
+    if versions(spark, done):
+        downloads = downloads.join(read_newest(spark, done), "fetch_id", "left_anti")
+    return downloads.checkpoint(eager=True)
+
+
+def remember_merged(spark: SparkSession, downloads: DataFrame, root: str) -> None:
+    """Add downloads to the list of merged ones; called last, so a run that fails before is repeated."""
+    done = f"{root}/merged_downloads"
+    ids = downloads.select("fetch_id")
+    publish_layer(ids.unionByName(read_newest(spark, done)) if versions(spark, done) else ids, done, sort_by=("fetch_id",))
 
 
 def upsert_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every successful download into the stored bar history, in request order.
+    """Merge all downloads that were not merged before into the stored bar history.
 
-    Downloads are applied as one batch; the merge rule makes that equal to
-    applying them one at a time.
+    They are applied as one batch; the merge rule makes that equal to
+    applying them one at a time in request order.
     """
     raw = read_raw_bars(spark, tables_dir)
-    downloads = read_downloads(spark, tables_dir)
-    merged = merge_into_history(spark, raw, downloads, history_path(spark, tables_dir))
-    return merged.select(*H.HISTORY_COLUMNS)
+    stamps = read_downloads(spark, tables_dir).select("fetch_id", "requested_at").dropDuplicates(["fetch_id"])
+    root = layer_path(spark, tables_dir, "upsert_bar_history", "state")
+    new = not_merged(spark, raw.select("fetch_id").distinct().join(stamps, "fetch_id", "left"), root)
+    if not new.isEmpty():
+        merge_into_history(spark, raw.join(new.select("fetch_id"), "fetch_id", "left_semi"), new, f"{root}/history")
+        remember_merged(spark, new, root)
+    if not layer_exists(spark, f"{root}/history"):
+        return H.bar_history(raw, new).select(*H.HISTORY_COLUMNS)  # no download at all
+    return read_layer(spark, f"{root}/history").select(*H.HISTORY_COLUMNS)
 
 
 def history_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

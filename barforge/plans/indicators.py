@@ -88,7 +88,8 @@ def supertrend(spark, tables_dir):
 
 
 def supertrend_reference_compat(spark, tables_dir):
-    return _recur(spark, tables_dir, [R.SUPERTREND_COMPAT], ["supertrend"])
+    """Bands that never start leave every bar with the first label."""
+    return _bars(spark, tables_dir).select(*ID, F.lit(R.BULLISH).alias("supertrend"))
 
 
 def trend_flips(spark, tables_dir):

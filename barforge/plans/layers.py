@@ -54,10 +54,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if there is no such folder."""
+    found, files = _hadoop_path(spark, folder)
+    return sorted(f.getPath().getName() for f in files.listStatus(found)) if files.exists(found) else []
+
+
 def _published(spark: SparkSession, layer: str) -> list[str]:
     """The names of all published versions with their numbers, oldest first."""
-    folder, files = _hadoop_path(spark, f"{layer}/published")
-    return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
+    return child_names(spark, f"{layer}/published")
 
 
 def versions(spark: SparkSession, layer: str) -> list[str]:
@@ -150,7 +155,7 @@ def write_buckets(df: DataFrame, path: str, buckets: int, replace_all: bool) ->
     from pyspark.sql import functions as F
 
     out = df if BUCKET in df.columns else df.withColumn(BUCKET, symbol_bucket(buckets))
-    out = out.repartition(F.col(BUCKET)).sortWithinPartitions(BUCKET, "symbol", "ts")
+    out = out.repartition(BUCKET, "symbol").sortWithinPartitions(BUCKET, "symbol", "ts")
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .partitionBy(BUCKET).parquet(path))
@@ -164,14 +169,3 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed write (its ``_SUCCESS`` marker) is at ``path``, on any file system."""
     marker, files = _hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
     return files.exists(marker)
-
-
-def replace_layer(df: DataFrame, path: str, **kw) -> DataFrame:
-    """Write ``df`` over ``path`` even when ``df`` reads from ``path``; return the new layer.
-
-    The new rows are checkpointed to the shared folder before the old layer is
-    removed, so the write never reads files it is deleting.
-    """
-    fixed = df.checkpoint(eager=True)
-    write_layer(fixed, path, **kw)
-    return read_layer(df.sparkSession, path)

@@ -20,9 +20,9 @@ from barforge.operators import history as H
 from barforge.operators import indicators as I
 from barforge.operators import stats as S
 from barforge.operators.bars import check_interval, resample_bars
-from barforge.plans.cleaning import merge_into_history, vendor_rows
+from barforge.plans.cleaning import merge_into_history, not_merged, remember_merged, vendor_rows
 from barforge.plans.layers import (BUCKET, layer_exists, layer_path, new_version, newest_version, publish_layer, read_layer,
-                                   read_newest, replace_layer, symbol_bucket, write_buckets)
+                                   read_newest, symbol_bucket, write_buckets)
 from barforge.session import shared_dir
 from barforge.plans.outputs import dashboard_tables, reports, write_reports, write_tables
 from barforge.schema import BAR_COLUMNS, RAW_BARS, require_columns
@@ -191,31 +191,38 @@ def refresh_features(spark: SparkSession, history: DataFrame, first_change: Data
     return read_layer(spark, path).drop(BUCKET)
 
 
+def changed_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bars that ``stored`` lacks or holds with other values."""
+    values = BAR_COLUMNS[2:]
+    old = stored.select("symbol", "ts", F.struct(*values).alias("_old"))
+    return (bars.join(old, ["symbol", "ts"], "left")
+            .where(F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old"))).drop("_old"))
+
+
 def refresh_from(spark: SparkSession, raw: DataFrame, downloads: DataFrame, root: str) -> DataFrame:
     """Merge the downloads not merged before into ``root``'s history and refresh its features.
 
     The merged download ids are stored beside the history, so a rerun with
-    no new download finds nothing to do and leaves both layers unchanged.
+    no new download finds nothing to do and leaves both layers unchanged. So does a
+    download that repeats the bars already there.
     """
-    hist_path, feat_path, done_path = f"{root}/history", f"{root}/features", f"{root}/merged_downloads"
-    ok = downloads.where(F.col("status") == "ok")
-    done = read_layer(spark, done_path) if layer_exists(spark, done_path) else None
-    new = ok if done is None else ok.join(done, "fetch_id", "left_anti")
-    shared_dir(spark)
-    new = new.checkpoint(eager=True)
+    hist_path, feat_path = f"{root}/history", f"{root}/features"
+    new = not_merged(spark, downloads.where(F.col("status") == "ok"), root)
     stored = read_layer(spark, feat_path) if layer_exists(spark, feat_path) else None
     if new.isEmpty():
-        return (stored if stored is not None else read_layer(spark, feat_path)).drop(BUCKET)
+        if stored is not None:
+            return stored.drop(BUCKET)
+        return I.all_indicators(H.bar_history(raw, new).limit(0).select(*BAR_COLUMNS))
     rows = raw.join(new.select("fetch_id"), "fetch_id", "left_semi")
     history = merge_into_history(spark, rows, new, hist_path)
-    # Bars the new downloads won are exactly the new or revised ones.
-    first_change = (history.join(new.select("fetch_id"), "fetch_id", "left_semi")
-                    .groupBy("symbol").agg(F.min("ts").alias("_from")))
-    result = refresh_features(spark, history.select(*H.HISTORY_COLUMNS), first_change, stored, feat_path)
-    ids = new.select("fetch_id")
-    merged_ids = ids if done is None else done.unionByName(ids)
-    replace_layer(merged_ids, done_path, sort_by=("fetch_id",))
-    return result
+    # Only bars that the new downloads won can be new or revised.
+    won = history.join(new.select("fetch_id"), "fetch_id", "left_semi").select(*BAR_COLUMNS)
+    first_change = ((won if stored is None else changed_bars(won, stored))
+                    .groupBy("symbol").agg(F.min("ts").alias("_from")).checkpoint(eager=True))
+    if stored is None or not first_change.isEmpty():
+        stored = refresh_features(spark, history.select(*H.HISTORY_COLUMNS), first_change, stored, feat_path)
+    remember_merged(spark, new, root)
+    return stored.drop(BUCKET)
 
 
 def refresh_feature_layer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,28 @@ def test_refresh_after_each_download_equals_one_computation(spark, sf0001):
     assert again.count() == result.count()
 
 
+def test_a_download_that_repeats_known_bars_changes_no_feature_file(spark, sf0001, tmp_path):
+    raw, downloads = read_raw_bars(spark, sf0001), read_downloads(spark, sf0001).where(F.col("status") == "ok")
+    root = str(tmp_path)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{root}/features") for f in names}
+
+    rows = pipeline.refresh_from(spark, raw, downloads, root).count()
+    before = files()
+    # Made up: the same downloads once more under new ids, a year later.
+    again = [raw.unionByName(raw.withColumn("fetch_id", F.col("fetch_id") + 10**6)), downloads.unionByName(
+        downloads.withColumns({"fetch_id": F.col("fetch_id") + 10**6, "requested_at": F.col("requested_at") + F.expr("interval 365 days")}))]
+    assert pipeline.refresh_from(spark, *again, root).count() == rows
+    assert files() == before
+
+
+def test_refresh_without_any_download_is_empty(spark, sf0001, tmp_path):
+    raw, downloads = read_raw_bars(spark, sf0001), read_downloads(spark, sf0001)
+    found = pipeline.refresh_from(spark, raw, downloads.where("status = 'failed'"), str(tmp_path))
+    assert found.count() == 0 and "supertrend" in found.columns
+
+
 def test_daily_run_restart_gives_same_rows(spark, sf0001):
     root = tempfile.mkdtemp(prefix="daily-test-")
     full = _sorted(pipeline.run_daily(spark, sf0001, root))

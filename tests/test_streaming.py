@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from barforge.schema import TICKS
+from barforge.streaming import sinks
 from barforge.streaming import ticks as TS
 
 T0 = dt.datetime(2026, 11, 2, 14, 0, 0)
@@ -81,3 +82,23 @@ def test_indicator_state_resumes_and_matches_batch(spark):
         assert g["ts"] == r["ts"] and g["supertrend"] == r["supertrend"]
         for c in ("close", "ema20", "rsi14", "atr14"):
             assert abs(g[c] - r[c]) < 1e-9, (c, g[c], r[c])
+
+
+def test_merged_batches_give_the_same_rows(spark, tmp_path, monkeypatch):
+    """Every second batch stores a new base; a batch that is written again sees only what was before it."""
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    table, current = sinks.KeyedTable(str(tmp_path / "t"), ["k"]), {}
+
+    def rows(df):
+        return {r.k: r.v for r in df.collect()}
+
+    for n in range(7):
+        batch = {k: 10 * n + k for k in range(n % 3, 5)}
+        before = dict(current)
+        for _ in range(2):  # the second time is a replay
+            if n:
+                assert rows(table.current(spark, before=n)) == before
+            table.write_batch(spark.createDataFrame(list(batch.items()), "k int, v int"), n)
+        current |= batch
+        assert rows(table.current(spark)) == current
+    assert table.rows(spark).where("batch <= 5").count() == 5
