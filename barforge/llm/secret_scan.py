@@ -1,12 +1,14 @@
 """Secrets in text: fixed patterns, and literals assigned to sensitive names.
 
 Three patterns find assignments to known names, cloud access keys and long hex
-strings. A lexer then reads source and configuration syntax as pairs of a name
-and a literal (``name = "x"``, ``name: x``, ``"name": "x"``, ``name => 'x'``,
-``name: type = "x"``),
-follows names that are assigned other names, and scores every literal by the
-most sensitive name it reaches and by how random it looks; literals inside a
-span of a fixed pattern add nothing and are left out.
+strings. A lexer then cuts source and configuration text into strings (with prefixes,
+triple quotes and escapes), names, signs and line ends, and reads from them which
+name gets which value: ``name = "x"``, ``name: type = "x"``, ``"name": "x"``,
+``name => 'x'``, ``config["name"] = "x"``, ``name: x``. A value may be several
+strings joined, stand on the next line or be another name. Names passed on are followed in
+either order of definition. Every literal is scored by the most sensitive name it
+reaches and by how random it looks; literals inside a span of a fixed pattern add
+nothing and are left out.
 
 Spans are ``kind:start:end`` in code points, end exclusive. Defined results:
 null and empty texts have no spans; repeated rows each return a row; texts are
@@ -20,6 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,14 +38,15 @@ ASSIGN_VALUE_LENGTH, ACCESS_LENGTH = 6, 20
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 2, "secret": 3, "token": 2, "apikey": 3,
              "privatekey": 3, "accesskey": 3, "credential": 2, "auth": 1, "signature": 1, "key": 1}
 _STEMS = ("pass", "pwd", "secret", "token", "key", "cred", "auth", "sign")
-# A declared type: a name, its parameters in brackets, and further types after "|".
-_TYPE_NAME = (r"""&?(?:'\w+[ \t]+)?(?:(?:mut|dyn|readonly)[ \t]+)?[A-Za-z_][\w.]*+(?:::\w++)*+"""
-              r"""(?:<[^="\n(){};]{0,80}>|\[[^="\n(){};]{0,80}\])?[?!]?""")
-_TYPE = rf"{_TYPE_NAME}(?:[ \t]*\|[ \t]*{_TYPE_NAME}){{0,8}}"
-_PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?[ \t]*"""
-                   rf"""(?:[?!]?:[ \t]*{_TYPE}[ \t]*=(?![=>])|:=|=>|=(?!=)|:(?![:/]))[ \t]*"""
-                   r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""", re.ASCII)
-_NAME = re.compile(r"[A-Za-z_$][\w.$-]*\Z", re.ASCII)
+_LEXER = re.compile(
+    r"""(?P<string>(?<![\w'"])[bBfFrRuU]{0,2}(?:"{3}(?P<a>(?:[^"\\]|\\.|"(?!""))*+)"{3}|'{3}(?P<b>(?:[^'\\]|\\.|'(?!''))*+)'{3}"""
+    r"""|"(?P<c>(?:[^"\\\n]|\\.)*+)"|'(?P<d>(?:[^'\\\n]|\\.)*+)'))"""
+    r"""|(?P<name>[A-Za-z_$][\w.$-]*+)|(?P<sign>:=|=>|==|!=|<=|>=|::|[=:\[\](){},;+|?!<>&])"""
+    r"""|(?P<end>\n)|(?P<bare>[^\s"'\[\](){},;:=<>|&!?]++)""", re.ASCII | re.S)
+_BARE = re.compile(r"""[^\s"',;(){}\[\]<>]+""")
+_ASSIGNS = frozenset(("=", ":=", "=>", ":"))
+_TYPE_SIGNS = frozenset(("[", "]", "<", ">", "|", "&", "?", "!", "::", ","))
+MOST_TYPE_TOKENS = 24
 MIN_SCORE = 4.0
 
 Span = tuple[int, int, int]
@@ -79,22 +83,91 @@ def literal_score(value: str) -> float:
     return bits if re.search(r"[^A-Za-z]", value) else bits / 2
 
 
+class Token(NamedTuple):
+    kind: str
+    text: str
+    start: int
+    end: int
+
+
+def lexed(text: str) -> list[Token]:
+    """Strings without their quotes, names, signs, line ends and bare values such as numbers."""
+    found = []
+    for m in _LEXER.finditer(text):
+        kind = m.lastgroup
+        part = next(g for g in "abcd" if m[g] is not None) if kind == "string" else kind
+        found.append(Token(kind, m[part], m.start(part), m.end(part)))
+    return found
+
+
+def assignments(text: str) -> Iterator[tuple[str, list[Token]]]:
+    """Every name that is given a value, with the strings or the one name or bare value that make it up."""
+    tokens, done = lexed(text), 0
+    n = len(tokens)
+
+    def sign(at: int, *signs: str) -> bool:
+        return at < n and tokens[at].kind == "sign" and tokens[at].text in signs
+
+    for k, t in enumerate(tokens):
+        if t.kind not in ("name", "string") or k + 1 >= n or t.start < done and t.end != done:
+            continue
+        at = k + 1
+        if t.kind == "string" and sign(at, "]") and sign(k - 1, "["):
+            at += 1  # config["name"] = ...
+        if sign(at, "?", "!") and sign(at + 1, ":"):
+            at += 1
+        if not (at < n and tokens[at].kind == "sign" and tokens[at].text in _ASSIGNS):
+            continue
+        if tokens[at].text == ":":
+            # A declared type may stand between the name and its value.
+            until = at + 1
+            while until < min(n, at + MOST_TYPE_TOKENS) and (
+                    tokens[until].kind in ("name", "bare") or tokens[until].kind == "sign" and tokens[until].text in _TYPE_SIGNS):
+                until += 1
+            if until > at + 1 and sign(until, "="):
+                at = until
+        carries_on = tokens[at].text != ":"
+        at += 1
+        while carries_on and at < n and (tokens[at].kind == "end" or sign(at, "(") or tokens[at].text == "\\"):
+            at += 1
+        value = []
+        while at < n and tokens[at].kind == "string":
+            value.append(tokens[at])
+            at += 1
+            while sign(at, "+") or value and carries_on and at + 1 < n and tokens[at].kind == "end" and (
+                    tokens[at + 1].kind == "string" and not sign(at + 2, *_ASSIGNS, "]") or sign(at + 1, "+")):
+                at += 1
+        if not value and at < n and tokens[at].kind in ("name", "bare"):
+            # A value without quotes goes on to the next space, as in name: aB3/x+9=
+            first = tokens[at]
+            whole = _BARE.match(text, first.start)
+            value = [first if whole.end() == first.end else Token("bare", whole[0], *whole.span())]
+        if value:
+            done = value[-1].end
+            yield t.text, value
+
+
 def literal_spans(text: str) -> list[Span]:
     """Literals whose own name, or a name they are passed on to, is sensitive."""
-    literals: dict[str, tuple[int, int, str]] = {}
-    found: dict[tuple[int, int], float] = {}
-    for m in _PAIR.finditer(text):
-        group = m.lastindex
-        name, value = m[1], m[group]
-        held = (m.start(group), m.end(group), value)
-        if group == 4 and _NAME.match(value) and value in literals:
-            held = literals[value]
-        literals[name] = held
-        weight = name_score(name)
-        if weight:
-            score = weight + literal_score(held[2]) if literal_score(held[2]) else 0.0
-            found[held[:2]] = max(score, found.get(held[:2], 0.0))
-    return [(3, start, end) for (start, end), score in found.items() if score >= MIN_SCORE]
+    given = list(assignments(text))
+    weights: dict[str, int] = {}
+    for name, _ in given:
+        weights[name] = name_score(name)
+    passed_on = [(name, value[0].text) for name, value in given if value[0].kind == "name" and value[0].text in weights]
+    changed = True
+    while changed:  # each round raises a weight, of which there are few
+        changed = False
+        for name, source in passed_on:
+            if weights[name] > weights[source]:
+                weights[source], changed = weights[name], True
+    found = set()
+    for name, value in given:
+        if not weights[name] or value[0].kind == "name" and value[0].text in weights:
+            continue
+        score = literal_score("".join(v.text for v in value))
+        if score and weights[name] + score >= MIN_SCORE:
+            found.update((3, v.start, v.end) for v in value if v.end > v.start)
+    return sorted(found)
 
 
 def secret_spans(text: str | None) -> tuple[list[Span], list[Span]]:
