@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barforge.llm.tables import stored
@@ -26,13 +26,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every step keeps the components; it ends once each node points straight at its root.
     """
+    def measured(links: DataFrame) -> tuple[DataFrame, dict]:
+        """The stored links with their number and a sum of their hashes, taken while they are written."""
+        seen = Observation()
+        links = stored(links.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(
+            F.xxhash64("u", "v").cast("decimal(20,0)")).alias("hashes")), "links")
+        return links, seen.get
+
     pairs = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    state, before = stored(pairs, "links"), None
-    while True:
-        now = state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        state, before = stored(_star(_star(state, True), False), "links"), now
+    (state, now), before = measured(pairs), None
+    while now != before and now["n"]:
+        before = now
+        state, now = measured(_star(_star(state, True), False))
     roots = state.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return roots.unionAll(state.select(F.col("u").alias("node"), F.col("v").alias("root")))
