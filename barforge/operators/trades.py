@@ -42,7 +42,7 @@ def trading_hours(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
 OUTLIER_FACTOR = 5
 
 
-def bad_trades(ticks: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+def bad_trades(ticks: DataFrame, factor: float = OUTLIER_FACTOR, partitions: int | None = None) -> DataFrame:
     """Trades whose price is no price (``invalid``) or far off the trades around it (``outlier``).
 
     A trade is compared with the nearest trades before and after it, in (ts, trade_id)
@@ -51,10 +51,12 @@ def bad_trades(ticks: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
 
     Neighbours are looked up within a symbol's hour. Those of an hour's first and last trades
     come from the nearest hours that have any, found in a table of one row for each hour.
+    The hours are dealt over ``partitions`` tasks, or as many as the session is set to.
     """
     hour = ["symbol", "hour"]
+    dealt = [partitions, *hour] if partitions else hour
     trades = (ticks.select("trade_id", "symbol", "ts", "price", utc_start("ts", "hour").alias("hour"))
-              .repartition(*hour).distinct())
+              .repartition(*dealt).distinct())
     usable = (F.col("price") > 0) & ~F.isnan("price")
     trades = trades.withColumn("valid", F.when(usable, F.col("price")))
     order = F.when(usable, F.struct("ts", "trade_id"))

@@ -13,7 +13,7 @@ from barforge.operators.long_series import trade_price_ema
 from barforge.operators.stats import approx_quantiles
 from barforge.plans.indicators import _bars
 from barforge.plans.layers import layer_path, publish_layer
-from barforge.sources.tables import read_sessions, read_table, read_ticks
+from barforge.sources.tables import partitions_of, read_sessions, read_table, read_ticks
 
 
 def tick_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def trading_hour_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store trades that would spoil bars, with the reason, in the quarantine table."""
-    return publish_layer(TR.bad_trades(read_ticks(spark, tables_dir)),
+    ticks = read_ticks(spark, tables_dir)
+    return publish_layer(TR.bad_trades(ticks, partitions=partitions_of(ticks)),
                          layer_path(spark, tables_dir, "quarantine_bad_trades", "quarantine"), sort_by=("symbol", "ts"))
 
 

@@ -5,6 +5,8 @@ Every reader takes the folder that holds the tables; no path is built in.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barforge.schema import (
@@ -30,6 +32,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+ROWS_PER_TASK = 400_000
+
+
+def partitions_of(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Partitions for a shuffle of a stored table whose rows a task sorts or hashes in memory.
+
+    None where the session's setting is enough. A large table needs more, so that a task's
+    memory does not grow with it. Counting the rows of a stored table reads no column.
+    """
+    needed = math.ceil(table.count() / rows_per_task)
+    return needed if needed > int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def read_raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor bar rows, checked for the required columns and cast to the fixed schema.
 
