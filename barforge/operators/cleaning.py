@@ -73,13 +73,14 @@ def _any_null(cols) -> Column:
 
 
 def classify_rows(raw: DataFrame, file_key: str = "fetch_id", order: str = "seq",
-                  cluster_by: tuple[str, ...] = ()) -> DataFrame:
+                  cluster_by: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """Every raw row with its fate under the four cleaning rules.
 
     ``cluster_by`` names columns that a file's rows share (such as
     ``symbol``). The rows are then partitioned by those columns instead of
     the file key, so a later step keyed by them (per-symbol windows, the
-    indicator kernel) reuses this one exchange.
+    indicator kernel) reuses this one exchange. It deals the rows over
+    ``partitions`` tasks, or as many as the session is set to.
 
     Adds ``ts``, ``fate`` (``kept``, ``bad_date``, ``duplicate``,
     ``incomplete`` or ``inverted``), ``missing_cells`` (NULL or NaN cells of
@@ -89,7 +90,7 @@ def classify_rows(raw: DataFrame, file_key: str = "fetch_id", order: str = "seq"
     """
     part = list(cluster_by) or [file_key]
     files = [*cluster_by, file_key]
-    base = (raw.repartition(*part)
+    base = (raw.repartition(*([partitions] if partitions else []), *part)
             .withColumn("ts", parse_vendor_date("bar_date"))
             .withColumns({f"s_{c}": nan_to_null(c) for c in VALUE_COLUMNS}))
     by_date = Window.partitionBy(*files, "ts").orderBy(order)
@@ -115,12 +116,12 @@ def classify_rows(raw: DataFrame, file_key: str = "fetch_id", order: str = "seq"
                .withColumn("fate", fate).drop("_fate0"))
 
 
-def clean_downloads(raw: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+def clean_downloads(raw: DataFrame, cluster_by: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """The kept rows of every download, each cleaned on its own.
 
     Columns: fetch_id, seq, symbol, ts, open, high, low, close, volume.
     """
-    return (classify_rows(raw, cluster_by=cluster_by).where(F.col("fate") == KEPT)
+    return (classify_rows(raw, cluster_by=cluster_by, partitions=partitions).where(F.col("fate") == KEPT)
             .select("fetch_id", "seq", "symbol", "ts",
                     *[F.col(f"f_{c}").alias(c) for c in VALUE_COLUMNS]))
 
@@ -136,7 +137,7 @@ def latest_downloads(downloads: DataFrame) -> DataFrame:
               .agg(F.max_by("fetch_id", F.struct("requested_at", "fetch_id")).alias("fetch_id")))
 
 
-def clean_bars(raw: DataFrame, downloads: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, downloads: DataFrame, partitions: int | None = None) -> DataFrame:
     """Clean bars of each symbol's latest download: one valid bar per (symbol, ts).
 
     Columns: symbol, ts, open, high, low, close, volume, fetch_id.
@@ -145,7 +146,7 @@ def clean_bars(raw: DataFrame, downloads: DataFrame) -> DataFrame:
     picked = raw.join(latest, "fetch_id", "left_semi")
     # One download per symbol: partition by symbol so per-symbol work after
     # cleaning needs no second exchange.
-    return (clean_downloads(picked, cluster_by=("symbol",))
+    return (clean_downloads(picked, cluster_by=("symbol",), partitions=partitions)
             .select("symbol", "ts", *VALUE_COLUMNS, "fetch_id"))
 
 

@@ -14,10 +14,12 @@ from barforge.plans.layers import (BUCKET, layer_exists, layer_path, new_version
 from barforge.session import shared_dir
 from barforge.schema import CLEAN_BARS, RAW_BARS
 from barforge.sources.csv_files import read_bar_files, read_table_csv, write_table_csv
-from barforge.sources.tables import read_downloads, read_instruments, read_raw_bars, read_vendor_files
+from barforge.sources.tables import (partitions_of, read_downloads, read_instruments, read_raw_bars,
+                                     read_vendor_files)
 from barforge.sources.vendor_files import file_bars, rejected_files
 
 RAW_LAYER_COLUMNS = (*[f.name for f in RAW_BARS.fields], "requested_at")
+BARS_PER_TASK = 100_000  # a bar carries dozens of columns through windows and sorts
 
 
 def vendor_rows(raw: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -55,7 +57,8 @@ def forward_fill_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_bars_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bars of each symbol's latest download, not stored."""
-    return C.clean_bars(read_raw_bars(spark, tables_dir), read_downloads(spark, tables_dir))
+    raw = read_raw_bars(spark, tables_dir)
+    return C.clean_bars(raw, read_downloads(spark, tables_dir), partitions_of(raw, BARS_PER_TASK))
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

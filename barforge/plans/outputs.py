@@ -12,9 +12,18 @@ from barforge.operators import outputs as O
 from barforge.operators import stats as S
 from barforge.operators.rows import latest_rows
 from barforge.plans.analysis import fixed_bars
+from barforge.plans.cleaning import BARS_PER_TASK
 from barforge.plans.layers import layer_path, new_version, read_layer, write_layer
 from barforge.schema import BAR_COLUMNS
 from barforge.session import shared_dir
+from barforge.sources.tables import partitions_of
+
+
+def bar_features(bars: DataFrame) -> DataFrame:
+    """All indicators of stored bars, a large table dealt over as many tasks as its rows need."""
+    partitions = partitions_of(bars, BARS_PER_TASK)
+    bars = bars.select(*BAR_COLUMNS)
+    return I.all_indicators(bars.repartition(partitions, "symbol") if partitions else bars)
 
 
 def dashboard_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFrame]:
@@ -36,7 +45,7 @@ def write_tables(tables: dict[str, DataFrame], root: str) -> None:
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard tables and return the long chart series."""
     bars = fixed_bars(spark, tables_dir)
-    tables = dashboard_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars)
+    tables = dashboard_tables(bar_features(bars), bars)
     with new_version(spark, layer_path(spark, tables_dir, "chart_series", "dashboard")) as root:
         write_tables(tables, root)
     return read_layer(spark, f"{root}/series")
@@ -56,7 +65,7 @@ def workbook_tables(features: DataFrame, bars: DataFrame) -> dict[str, DataFrame
 def summary_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all six workbook tables together and return the metric rows."""
     bars = fixed_bars(spark, tables_dir)
-    tables = workbook_tables(I.all_indicators(bars.select(*BAR_COLUMNS)), bars)
+    tables = workbook_tables(bar_features(bars), bars)
     with new_version(spark, layer_path(spark, tables_dir, "summary_tables", "workbook")) as root:
         write_tables(tables, root)
     return read_layer(spark, f"{root}/metrics")
