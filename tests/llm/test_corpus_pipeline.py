@@ -31,6 +31,18 @@ def test_rejected_rows_take_no_others_with_them(spark):
     assert len(texts) == 20 and set(clean[1:]) < set(texts)
 
 
+def test_usual_pairs_in_an_unusual_order_leave_the_corpus(spark):
+    rng = random.Random(3)
+
+    def text(syllables):
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(100))
+
+    rows = [(i, text(["abx", "cby", "dex", "fey"]), "en") for i in range(200)] + [(200, text(["aby", "cbx", "dey", "fex"]), "en")]
+    kept = corpus_pipeline.quality_rules(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    ids = {r.doc_id for r in kept.collect()}
+    assert 200 not in ids and len(ids) >= 195
+
+
 def test_further_columns_of_any_name_stay(spark):
     rng = random.Random(9)
     names = ["rejected", "other", "leaked", "_", "key", "row_key"]
