@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barforge.operators.history import HISTORY_COLUMNS, cleaned_with_precedence
 from barforge.plans.cleaning import RAW_LAYER_COLUMNS
 from barforge.schema import RAW_BARS, REQUIRED_BAR_COLUMNS, require_columns
-from barforge.streaming.sinks import KeyedTable
+from barforge.streaming.sinks import KeyedTable, listing_in_few_tasks
 
 
 def raw_bar_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
@@ -36,10 +36,11 @@ def start_raw_ingest(spark: SparkSession, landing: str, downloads: DataFrame, ou
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every landed row, exactly once, to the raw layer with its request time."""
     stamps = downloads.select("fetch_id", "requested_at").dropDuplicates(["fetch_id"])
-    rows = raw_bar_stream(spark, landing, max_files_per_trigger).join(stamps, "fetch_id", "left") \
-        .select(*RAW_LAYER_COLUMNS)
-    return (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).format("parquet").start(out_path))
+    with listing_in_few_tasks(spark):
+        rows = raw_bar_stream(spark, landing, max_files_per_trigger).join(stamps, "fetch_id", "left") \
+            .select(*RAW_LAYER_COLUMNS)
+        return (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).format("parquet").start(out_path))
 
 
 def history_table(path: str) -> KeyedTable:
@@ -61,10 +62,11 @@ class HistoryMerger:
 def start_history_merge(spark: SparkSession, landing: str, downloads: DataFrame, table_path: str,
                         checkpoint: str, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    stream = raw_bar_stream(spark, landing, max_files_per_trigger)
-    return (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(HistoryMerger(table_path, downloads)).start())
+    with listing_in_few_tasks(spark):
+        stream = raw_bar_stream(spark, landing, max_files_per_trigger)
+        return (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True}))
+                .foreachBatch(HistoryMerger(table_path, downloads)).start())
 
 
 def merged_history(spark: SparkSession, table_path: str) -> DataFrame:
