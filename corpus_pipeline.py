@@ -20,7 +20,7 @@ from barforge.llm.tables import read_table, row_key, stored, without_rows
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the word rules and the perplexity band of their language."""
+    """Documents that pass the rules on words, symbols and lines, and the perplexity bands of their language."""
     key = row_key("doc_id", "text", "lang")
     judged = judge_quality(docs.select(key.alias("doc_id"), "text", "lang"))
     return without_rows(docs, key, judged.where(~F.col("kept")).select("doc_id"))

@@ -43,6 +43,17 @@ def test_usual_pairs_in_an_unusual_order_leave_the_corpus(spark):
     assert 200 not in ids and len(ids) >= 195
 
 
+def test_texts_of_symbols_or_repeated_lines_leave_the_corpus(spark):
+    """Tables and menus are common enough here to lie inside the perplexity bands."""
+    rng = random.Random(8)
+    rows = [(i, "\n".join(prose(rng, 20) for _ in range(6)), "en") for i in range(60)]
+    rows += [(100 + i, prose(rng, 100).replace(" ", " | ", 40), "en") for i in range(30)]
+    rows += [(200 + i, "\n".join(line for _ in range(8) for line in (prose(rng, 20), "share", "add")) + "\nadd", "en")
+             for i in range(30)]
+    kept = corpus_pipeline.quality_rules(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_further_columns_of_any_name_stay(spark):
     rng = random.Random(9)
     names = ["rejected", "other", "leaked", "_", "key", "row_key"]
